@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderproof.operators import rules, staging
+from orderproof.operators import contract, profiling, rules, staging
 from orderproof.operators import dedup as dedup_ops
 from orderproof.operators import gate as gate_ops
 from orderproof.operators import totals as totals_ops
+from orderproof.plans import pipeline
+from orderproof.plans.pipeline import PipelineRun
 from orderproof.plans.run import QualityRun
-from orderproof.sources.feeds import read_approvals, read_feeds
+from orderproof.session import work_dir
+from orderproof.sources.feeds import FEED_COLUMNS, read_approvals, read_feeds, read_table
 
 
 def quality_run(spark: SparkSession, data_dir: str) -> QualityRun:
@@ -200,3 +203,159 @@ def unmatched_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
     run = quality_run(spark, data_dir)
     return gate_ops.unmatched_approvals(read_approvals(spark, data_dir), run.mart_orders)
 
+
+
+# --- data contract ----------------------------------------------------------
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The feeds exactly as delivered, without binding to the expected columns."""
+    return {name: read_table(spark, data_dir, name) for name in FEED_COLUMNS}
+
+
+def contract_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.required_fields(_delivered(spark, data_dir))
+
+
+def contract_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, data_dir)
+    return contract.unique_keys(feeds.products, feeds.payments)
+
+
+def contract_valid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, data_dir)
+    return contract.valid_dates(feeds.customers, feeds.payments)
+
+
+def contract_valid_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, data_dir)
+    return contract.valid_booleans(feeds.customers, feeds.products)
+
+
+def contract_non_negative_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.non_negative_prices(read_feeds(spark, data_dir).products)
+
+
+def contract_accepted_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contract.accepted_status(read_feeds(spark, data_dir).orders)
+
+
+def contract_item_order_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = quality_run(spark, data_dir)
+    return contract.item_order_reference(run.feeds.items, run.orders_u)
+
+
+def contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract suite as a lazy frame (see :func:`contract_summary`)."""
+    run = quality_run(spark, data_dir)
+    feeds = run.feeds
+    checks = {
+        "unique_key": contract.unique_keys(feeds.products, feeds.payments),
+        "valid_date": contract.valid_dates(feeds.customers, feeds.payments),
+        "valid_boolean": contract.valid_booleans(feeds.customers, feeds.products),
+        "non_negative": contract.non_negative_prices(feeds.products),
+        "accepted_status": contract.accepted_status(feeds.orders),
+        "order_reference": contract.item_order_reference(feeds.items, run.orders_u),
+    }
+    return contract.contract_summary(
+        contract.required_fields(_delivered(spark, data_dir)), checks, run.dq_summary
+    )
+
+
+def contract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the data contract and store it apart from the rule results."""
+    path = f"{work_dir(spark, 'contract')}/contract_summary"
+    contract_checks(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- profiling and reports ----------------------------------------------------
+
+
+def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_conflicts(read_feeds(spark, data_dir).by_table())
+
+
+def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine list of unparseable values, stored as a table and read back."""
+    path = f"{work_dir(spark, 'quarantine')}/unparseable_values"
+    profiling.unparseable_values(read_feeds(spark, data_dir).by_table()).write.mode(
+        "errorifexists"
+    ).parquet(path)
+    return spark.read.parquet(path)
+
+
+def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.late_arriving_orders(read_feeds(spark, data_dir, landing=True).orders)
+
+
+def review_flag_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.review_flag_breakdown(quality_run(spark, data_dir).mart_orders)
+
+
+def category_region_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.category_region_margin_rollup(quality_run(spark, data_dir).mart_order_items)
+
+
+def payment_mismatch_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.payment_mismatch_details(quality_run(spark, data_dir).mart_orders)
+
+
+def customer_review_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.customer_review_exposure(quality_run(spark, data_dir).mart_orders)
+
+
+def approx_distinct_customers_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_distinct_customers_by_source(dedup_orders(spark, data_dir))
+
+
+def approx_order_total_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_order_total_percentiles(quality_run(spark, data_dir).mart_orders)
+
+
+def frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.frequent_products(dedup_order_items(spark, data_dir))
+
+
+def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.daily_quality_trend(quality_run(spark, data_dir).mart_orders)
+
+
+# --- stored runs and outputs ------------------------------------------------------
+
+
+def run_pipeline(spark: SparkSession, data_dir: str, root: str | None = None) -> PipelineRun:
+    """Run (or resume) the stored pipeline over the feeds under ``data_dir``."""
+    return pipeline.publication_run(spark, pipeline.read_raw_tables(spark, data_dir), root)
+
+
+def publication_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end stored run; returns the verdict with the six headline figures."""
+    return run_pipeline(spark, data_dir).run.verdict
+
+
+def layered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every stored layer and report each stored table's row count."""
+    return run_pipeline(spark, data_dir).layer_counts()
+
+
+def csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten CSV extracts and report each file's data rows."""
+    done = run_pipeline(spark, data_dir)
+    return pipeline.extract_counts(spark, pipeline.write_extracts(done))
+
+
+def run_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nested run report and return it as one row."""
+    done = run_pipeline(spark, data_dir)
+    return spark.read.json(pipeline.write_report(done))
+
+
+def publish_ready_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish Ready rows apart from Review rows; report rows per area and grain."""
+    done = run_pipeline(spark, data_dir)
+    root = work_dir(spark, "publish")
+    paths = pipeline.publish_areas(
+        done.tables["mart_orders"], done.tables["mart_order_items"], root
+    )
+    return pipeline.area_counts(spark, paths)
