@@ -22,7 +22,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderproof.functions import not_true, parse_date
+from orderproof.functions import cents, not_true, parse_date
 from orderproof.operators.totals import CAPTURED
 
 CRITICAL = "Critical"
@@ -410,9 +410,137 @@ def rule_result(layers: Layers, rule: Rule) -> DataFrame:
     return _labelled(rule, rule.count(layers))
 
 
+def _as_rule_rows(counts: DataFrame, names: list[str]) -> DataFrame:
+    """Unpivot a one-row frame of named counts into (rule_name, failed_records)."""
+    return counts.select(
+        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names]
+    ).unpivot([], names, "rule_name", "failed_records")
+
+
+def _order_row_counts(layers: Layers) -> DataFrame:
+    """duplicate_order_id and invalid_order_date from one pass over the order feed."""
+    per_id = layers.raw_orders.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("order_date").isNotNull()).alias("with_text"),
+        F.count_if(parse_date("order_date").isNull()).alias("without_date"),
+    )
+    pairs = F.when(F.col("order_id").isNull(), F.col("with_text")).otherwise(
+        F.col("with_text") * F.col("without_date")
+    )
+    counts = per_id.agg(
+        F.count_if(F.col("n") > 1).alias("duplicate_order_id"),
+        F.sum(pairs).alias("invalid_order_date"),
+    )
+    return _as_rule_rows(counts, ["duplicate_order_id", "invalid_order_date"])
+
+
+def _item_row_counts(layers: Layers) -> DataFrame:
+    """duplicate_order_item_id, invalid_quantity and invalid_discount in one pass."""
+    per_id = layers.items.groupBy("order_item_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(bad_quantity()).alias("bad_quantity"),
+        F.count_if(bad_discount()).alias("bad_discount"),
+    )
+    counts = per_id.agg(
+        F.count_if(F.col("n") > 1).alias("duplicate_order_item_id"),
+        F.sum("bad_quantity").alias("invalid_quantity"),
+        F.sum("bad_discount").alias("invalid_discount"),
+    )
+    return _as_rule_rows(counts, ["duplicate_order_item_id", "invalid_quantity", "invalid_discount"])
+
+
+def payment_rollup(payments: DataFrame) -> DataFrame:
+    """Per order: payment rows, captured rows and total, bad amounts, greatest status."""
+    captured = F.col("payment_status") == F.lit(CAPTURED)
+    return payments.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payment_records"),
+        F.count_if(captured).alias("captured_rows"),
+        F.count_if(bad_payment_amount()).alias("bad_amounts"),
+        cents(F.sum(F.when(captured, F.col("payment_amount")).otherwise(F.lit(0.0)))).alias(
+            "captured_payment_amount"
+        ),
+        F.max("payment_status").alias("latest_payment_status"),
+    )
+
+
+ORDER_VIEW_RULES = [
+    "negative_payment_amount",
+    "payment_without_order",
+    "completed_order_without_payment",
+    "payment_amount_mismatch",
+    "cancelled_order_with_captured_payment",
+    "inactive_customer_on_completed_order",
+]
+
+
+def _order_view_counts(layers: Layers) -> DataFrame:
+    """Six order and payment rules from one view of orders beside their payments.
+
+    Surviving orders (with their customer's active flag) are full-outer
+    joined to per-order payment totals and left-joined to item totals, all
+    on ``order_id``: every payment group and every order appears exactly
+    once, so payments without an order and orders without payments are
+    counted from the same rows.
+    """
+    inactive = layers.customers_u.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", (F.col("is_active") == F.lit(False)).alias("_inactive")
+    )
+    orders = (
+        layers.orders_u.select("order_id", "customer_id", "order_status")
+        .join(inactive, "customer_id", "left")
+        .withColumn("_order", F.lit(True))
+    )
+    paid = payment_rollup(layers.payments).withColumn("_paid", F.lit(True))
+    totals = layers.order_totals.where(F.col("order_id").isNotNull()).select(
+        "order_id", "order_total"
+    )
+    view = orders.join(paid, "order_id", "full").join(totals, "order_id", "left")
+    has_order = F.col("_order").isNotNull()
+    completed = has_order & (F.col("order_status") == F.lit(COMPLETED))
+    cancelled = has_order & (F.col("order_status") == F.lit(CANCELLED))
+    counts = view.agg(
+        F.sum("bad_amounts").alias("negative_payment_amount"),
+        F.sum(F.when(~has_order, F.col("payment_records"))).alias("payment_without_order"),
+        F.count_if(completed & F.col("_paid").isNull()).alias("completed_order_without_payment"),
+        F.count_if(completed & is_mismatch()).alias("payment_amount_mismatch"),
+        F.sum(F.when(cancelled, F.col("captured_rows"))).alias(
+            "cancelled_order_with_captured_payment"
+        ),
+        F.count_if(completed & F.coalesce(F.col("_inactive"), F.lit(False))).alias(
+            "inactive_customer_on_completed_order"
+        ),
+    )
+    return _as_rule_rows(counts, ORDER_VIEW_RULES)
+
+
 def evaluate(layers: Layers, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """All rule results, one row each, in suite order of evaluation."""
-    frames = [rule_result(layers, r) for r in rules]
+    """All rule results, one row each, with shared passes over each input.
+
+    Rules reading the same frame are answered by one aggregation: the order
+    feed (duplicate IDs, invalid dates), the item feed (duplicate IDs,
+    quantities, discounts) and the view of orders beside their payments (six
+    rules). The remaining rules each need their own grouping key.
+    """
+    grouped = {"duplicate_order_id", "invalid_order_date", "duplicate_order_item_id",
+               "invalid_quantity", "invalid_discount", *ORDER_VIEW_RULES}
+    wanted = {r.name for r in rules}
+    frames = []
+    if wanted & grouped:
+        spark = layers.orders.sparkSession
+        severities = spark.createDataFrame(
+            [(r.name, r.severity) for r in rules if r.name in grouped],
+            "rule_name string, severity string",
+        )
+        shared = reduce(
+            DataFrame.unionByName,
+            [_order_row_counts(layers), _item_row_counts(layers), _order_view_counts(layers)],
+        )
+        frames.append(
+            shared.join(F.broadcast(severities), "rule_name").select(
+                "rule_name", "severity", "failed_records"
+            )
+        )
+    frames += [rule_result(layers, r) for r in rules if r.name not in grouped]
     return reduce(DataFrame.unionByName, frames)
 
 

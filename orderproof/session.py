@@ -31,6 +31,7 @@ def local_session(app: str = "orderproof", partitions: int = 8) -> SparkSession:
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for key, value in RECOMMENDED_CONF.items():
