@@ -41,11 +41,33 @@ CASES = [
     ("run_kpis", sql.RUN_KPIS_SQL, True),
     ("unresolved_review_orders", sql.UNRESOLVED_REVIEW_ORDERS_SQL, True),
     ("unmatched_approvals", sql.UNMATCHED_APPROVALS_SQL, False),
-] + [(name, sql.rule_count_sql(name), True) for name in RULE_NAMES]
+] + [(name, sql.rule_count_sql(name), True) for name in RULE_NAMES] + [
+    ("contract_required_fields", sql.CONTRACT_REQUIRED_FIELDS_SQL, False),
+    ("duplicate_conflicts", sql.DUPLICATE_CONFLICTS_SQL, False),
+    ("unparseable_values", sql.UNPARSEABLE_VALUES_SQL, False),
+    ("late_arriving_orders", sql.LATE_ARRIVING_ORDERS_SQL, False),
+    ("review_flag_breakdown", sql.REVIEW_FLAG_BREAKDOWN_SQL, False),
+    ("category_region_margin_rollup", sql.CATEGORY_REGION_MARGIN_ROLLUP_SQL, False),
+    ("payment_mismatch_details", sql.PAYMENT_MISMATCH_DETAILS_SQL, True),
+    ("customer_review_exposure", sql.CUSTOMER_REVIEW_EXPOSURE_SQL, True),
+    ("frequent_products", sql.FREQUENT_PRODUCTS_SQL, False),
+    ("daily_quality_trend", sql.DAILY_QUALITY_TREND_SQL, False),
+]
 
+# Contract checks read the shared layers plus the contract check rows.
+CONTRACT_CASES = [
+    ("contract_unique_keys", sql.CONTRACT_UNIQUE_KEYS_SQL),
+    ("contract_valid_dates", sql.CONTRACT_VALID_DATES_SQL),
+    ("contract_valid_booleans", sql.CONTRACT_VALID_BOOLEANS_SQL),
+    ("contract_non_negative_prices", sql.CONTRACT_NON_NEGATIVE_PRICES_SQL),
+    ("contract_accepted_status", sql.CONTRACT_ACCEPTED_STATUS_SQL),
+    ("contract_item_order_reference", sql.CONTRACT_ITEM_ORDER_REFERENCE_SQL),
+    ("contract_checks", sql.CONTRACT_SUMMARY_SQL),
+]
 
-def _check(spark, data_dir, name, select, ordered):
-    cols, expected = duck(data_dir, sql.query_sql(select))
+
+def _check(spark, data_dir, name, select, ordered, prefix=sql.query_sql):
+    cols, expected = duck(data_dir, prefix(select))
     df = getattr(jobs, name)(spark, data_dir)
     assert df.columns == cols
     assert_same_rows([tuple(r) for r in df.collect()], expected, ordered)
@@ -59,3 +81,9 @@ def test_small_tables(spark, small_dir, name, select, ordered):
 @pytest.mark.parametrize("name,select,ordered", CASES, ids=[c[0] for c in CASES])
 def test_odd_tables(spark, odd_dir, name, select, ordered):
     _check(spark, odd_dir, name, select, ordered)
+
+
+@pytest.mark.parametrize("name,select", CONTRACT_CASES, ids=[c[0] for c in CONTRACT_CASES])
+def test_contract_checks(spark, odd_dir, name, select):
+    _check(spark, odd_dir, name, select, False, sql.contract_query_sql)
+
