@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderproof.functions import cents, not_true
-from orderproof.operators.joins import checked_broadcast, with_marker
+from orderproof.operators.joins import lookup, no_hot_keys, salted_join, with_marker
 from orderproof.operators.rules import COMPLETED, is_mismatch
 
 READY = "Ready"
@@ -86,32 +86,40 @@ def _customer_attributes(customers_u: DataFrame) -> DataFrame:
 
 
 def mart_order_items(
-    items_u: DataFrame, orders_u: DataFrame, products: DataFrame, customers_u: DataFrame
+    items_u: DataFrame,
+    orders_u: DataFrame,
+    products: DataFrame,
+    customers_u: DataFrame,
+    hot_customers: DataFrame | None = None,
+    hot_products: DataFrame | None = None,
 ) -> DataFrame:
     """One row per deduplicated item and matching catalog row; orphans kept.
 
     A product listed twice yields two rows for the item. Order and customer
     attributes come from the surviving order and customer rows, NULL when
-    absent. The fixed-size catalog is broadcast after a size check.
+    absent. The fixed-size catalog is broadcast after a size check; the
+    customer lookup and, beyond the check, the product lookup are salted on
+    the hot keys given (see :mod:`orderproof.operators.joins`).
     """
-    catalog = checked_broadcast(
-        with_marker(
-            products.where(F.col("product_id").isNotNull()).select(
-                "product_id", "product_name", "category", "unit_cost"
-            ),
-            "_product_known",
-        )
+    catalog = with_marker(
+        products.where(F.col("product_id").isNotNull()).select(
+            "product_id", "product_name", "category", "unit_cost"
+        ),
+        "_product_known",
     )
     orders = orders_u.where(F.col("order_id").isNotNull()).select(
         "order_id", "order_date", "customer_id", "order_status", "source_system"
     )
     # Attach customer attributes at order grain (one row per order), then
     # bring them to the items: the customer shuffle moves orders, not items.
-    orders = orders.join(
-        _customer_attributes(customers_u).drop("_customer_known"), "customer_id", "left"
-    )
+    customers = _customer_attributes(customers_u).drop("_customer_known")
+    orders = salted_join(orders, customers, "customer_id", "order_id", hot=hot_customers)
     unit_cost_total = F.col("quantity") * F.col("unit_cost")
-    joined = items_u.join(catalog, "product_id", "left").join(orders, "order_id", "left")
+    with_product = lookup(items_u, catalog, "product_id", "order_item_id", hot=hot_products)
+    joined = salted_join(
+        with_product, orders, "order_id", spread_by="order_item_id",
+        hot=no_hot_keys(with_product, "order_id"),
+    )
     return joined.select(
         *MART_ORDER_ITEMS_COLUMNS[:16],
         cents(unit_cost_total).alias("item_cost"),
@@ -132,6 +140,7 @@ def mart_orders(
     customers_u: DataFrame,
     item_rollup: DataFrame,
     payment_summary: DataFrame,
+    hot_customers: DataFrame | None = None,
 ) -> DataFrame:
     """One row per deduplicated order with totals, six flags and a status.
 
@@ -141,10 +150,9 @@ def mart_orders(
     """
     payments = with_marker(payment_summary.where(F.col("order_id").isNotNull()), "_paid")
     items = item_rollup.where(F.col("order_id").isNotNull())
-    joined = (
-        orders_u.join(items, "order_id", "left")
-        .join(payments, "order_id", "left")
-        .join(_customer_attributes(customers_u), "customer_id", "left")
+    by_order = orders_u.join(items, "order_id", "left").join(payments, "order_id", "left")
+    joined = salted_join(
+        by_order, _customer_attributes(customers_u), "customer_id", "order_id", hot=hot_customers
     )
     flagged = joined.select(
         "order_id",

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderproof.functions import cents, not_true, parse_date
+from orderproof.operators.joins import no_hot_keys, salted_join
 from orderproof.operators.totals import CAPTURED
 
 CRITICAL = "Critical"
@@ -48,6 +49,8 @@ class Layers(Protocol):
     items_u: DataFrame
     order_totals: DataFrame
     payment_summary: DataFrame
+    hot_customers: DataFrame
+    hot_products: DataFrame
 
 
 def _total(df: DataFrame, expr=None) -> DataFrame:
@@ -131,9 +134,21 @@ def unmatched_count(df: DataFrame, key: str, reference: DataFrame, ref_key: str)
     return _total(per_key.join(keys, key, "left_anti"), F.col("n"))
 
 
-def unmatched_rows(df: DataFrame, key: str, reference: DataFrame, ref_key: str) -> DataFrame:
-    keys = reference.select(F.col(ref_key).alias(key)).where(F.col(key).isNotNull())
-    return df.join(keys.distinct(), key, "left_anti")
+def unmatched_rows(
+    df: DataFrame,
+    key: str,
+    reference: DataFrame,
+    ref_key: str,
+    spread_by: str,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is NULL or absent from ``reference``.
+
+    The anti join is salted on hot keys, since failing rows are listed one
+    by one and a hot key must not land in one task.
+    """
+    keys = reference.select(F.col(ref_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return salted_join(df, keys, key, spread_by, how="left_anti", hot=hot)
 
 
 def missing_customer_reference_count(layers: Layers) -> DataFrame:
@@ -141,7 +156,10 @@ def missing_customer_reference_count(layers: Layers) -> DataFrame:
 
 
 def missing_customer_reference_rows(layers: Layers) -> DataFrame:
-    rows = unmatched_rows(layers.orders, "customer_id", layers.customers_u, "customer_id")
+    rows = unmatched_rows(
+        layers.orders, "customer_id", layers.customers_u, "customer_id", "order_id",
+        layers.hot_customers,
+    )
     return _rows(rows, "order_id")
 
 
@@ -150,7 +168,10 @@ def missing_product_reference_count(layers: Layers) -> DataFrame:
 
 
 def missing_product_reference_rows(layers: Layers) -> DataFrame:
-    rows = unmatched_rows(layers.items, "product_id", layers.products, "product_id")
+    rows = unmatched_rows(
+        layers.items, "product_id", layers.products, "product_id", "order_item_id",
+        layers.hot_products,
+    )
     return _rows(rows, "order_item_id")
 
 
@@ -159,7 +180,10 @@ def payment_without_order_count(layers: Layers) -> DataFrame:
 
 
 def payment_without_order_rows(layers: Layers) -> DataFrame:
-    rows = unmatched_rows(layers.payments, "order_id", layers.orders_u, "order_id")
+    rows = unmatched_rows(
+        layers.payments, "order_id", layers.orders_u, "order_id", "payment_id",
+        no_hot_keys(layers.payments, "order_id"),
+    )
     return _rows(rows, "payment_id")
 
 
@@ -485,11 +509,13 @@ def _order_view_counts(layers: Layers) -> DataFrame:
     inactive = layers.customers_u.where(F.col("customer_id").isNotNull()).select(
         "customer_id", (F.col("is_active") == F.lit(False)).alias("_inactive")
     )
-    orders = (
-        layers.orders_u.select("order_id", "customer_id", "order_status")
-        .join(inactive, "customer_id", "left")
-        .withColumn("_order", F.lit(True))
-    )
+    orders = salted_join(
+        layers.orders_u.select("order_id", "customer_id", "order_status"),
+        inactive,
+        "customer_id",
+        "order_id",
+        hot=layers.hot_customers,
+    ).withColumn("_order", F.lit(True))
     paid = payment_rollup(layers.payments).withColumn("_paid", F.lit(True))
     totals = layers.order_totals.where(F.col("order_id").isNotNull()).select(
         "order_id", "order_total"

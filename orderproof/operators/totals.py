@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderproof.functions import cents, not_true
-from orderproof.operators.joins import checked_broadcast, distinct_keys
+from orderproof.operators.joins import distinct_keys, lookup
 
 CAPTURED = "Captured"
 
@@ -41,15 +41,17 @@ def payment_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def items_with_product_match(items_u: DataFrame, products: DataFrame) -> DataFrame:
+def items_with_product_match(
+    items_u: DataFrame, products: DataFrame, hot_products: DataFrame | None = None
+) -> DataFrame:
     """Deduplicated items with ``_product_known``: the product is in the catalog.
 
     The catalog's distinct keys are broadcast when their count is within the
-    checked bound, so the best-selling product never lands in one shuffle
-    partition.
+    checked bound and salted otherwise, so the best-selling product never
+    lands in one shuffle partition.
     """
-    keys = checked_broadcast(distinct_keys(products, ["product_id"], "_product_known"))
-    return items_u.join(keys, "product_id", "left").withColumn(
+    keys = distinct_keys(products, ["product_id"], "_product_known")
+    return lookup(items_u, keys, "product_id", "order_item_id", hot=hot_products).withColumn(
         "_product_known", F.coalesce(F.col("_product_known"), F.lit(False))
     )
 
@@ -61,21 +63,24 @@ def _quality_flags() -> list:
     ]
 
 
-def item_quality(items_u: DataFrame, products: DataFrame) -> DataFrame:
+def item_quality(
+    items_u: DataFrame, products: DataFrame, hot_products: DataFrame | None = None
+) -> DataFrame:
     """Per order: any item with an unknown product, any with a bad quantity."""
-    return (
-        items_with_product_match(items_u, products).groupBy("order_id").agg(*_quality_flags())
-    )
+    matched = items_with_product_match(items_u, products, hot_products)
+    return matched.groupBy("order_id").agg(*_quality_flags())
 
 
-def order_item_rollup(items_u: DataFrame, products: DataFrame) -> DataFrame:
+def order_item_rollup(
+    items_u: DataFrame, products: DataFrame, hot_products: DataFrame | None = None
+) -> DataFrame:
     """Totals and item flags per order in one aggregation pass.
 
     Combines :func:`order_totals` and :func:`item_quality` so the order mart
     joins one per-order frame instead of two.
     """
     return (
-        items_with_product_match(items_u, products)
+        items_with_product_match(items_u, products, hot_products)
         .groupBy("order_id")
         .agg(
             cents(F.sum("net_item_amount")).alias("order_total"),

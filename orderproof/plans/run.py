@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from orderproof.operators import dedup, marts, metrics, rules, staging, totals
+from orderproof.operators import dedup, joins, marts, metrics, rules, staging, totals
 from orderproof.operators.gate import SCORE_THRESHOLD, publication_gate, publication_verdict
 from orderproof.sources.feeds import Feeds
 
@@ -81,6 +81,18 @@ class QualityRun:
     def items_u(self) -> DataFrame:
         return self._get("stg_order_items_unique", lambda: dedup.dedup_order_items(self.items))
 
+    # --- hot keys ---------------------------------------------------------
+
+    @cached_property
+    def hot_customers(self) -> DataFrame:
+        """Customers placing a large share of order rows (salted in joins)."""
+        return joins.hot_keys(self.feeds.orders, "customer_id")
+
+    @cached_property
+    def hot_products(self) -> DataFrame:
+        """Products named by a large share of item rows (salted in joins)."""
+        return joins.hot_keys(self.feeds.items, "product_id")
+
     # --- totals -----------------------------------------------------------
 
     @cached_property
@@ -93,11 +105,11 @@ class QualityRun:
 
     @cached_property
     def item_quality(self) -> DataFrame:
-        return totals.item_quality(self.items_u, self.products)
+        return totals.item_quality(self.items_u, self.products, self.hot_products)
 
     @cached_property
     def order_item_rollup(self) -> DataFrame:
-        return totals.order_item_rollup(self.items_u, self.products)
+        return totals.order_item_rollup(self.items_u, self.products, self.hot_products)
 
     # --- rules ------------------------------------------------------------
 
@@ -119,7 +131,12 @@ class QualityRun:
         return self._get(
             "mart_order_items",
             lambda: marts.mart_order_items(
-                self.items_u, self.orders_u, self.products, self.customers_u
+                self.items_u,
+                self.orders_u,
+                self.products,
+                self.customers_u,
+                self.hot_customers,
+                self.hot_products,
             ),
         )
 
@@ -128,7 +145,11 @@ class QualityRun:
         return self._get(
             "mart_orders",
             lambda: marts.mart_orders(
-                self.orders_u, self.customers_u, self.order_item_rollup, self.payment_summary
+                self.orders_u,
+                self.customers_u,
+                self.order_item_rollup,
+                self.payment_summary,
+                self.hot_customers,
             ),
         )
 
