@@ -124,14 +124,26 @@ def lookup(
     spread_by: str,
     how: str = "left",
     hot: DataFrame | None = None,
+    small: bool | None = None,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Join a dimension: broadcast when its size is checked small, else salted."""
-    if dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    """Join a dimension: broadcast when its size is checked small, else salted.
+
+    ``small`` passes the result of a size check made once for several
+    lookups (see :func:`is_small`); without it ``dim`` is checked here.
+    """
+    if small is None:
+        small = is_small(dim, max_broadcast_rows)
+    if small:
         return fact.join(F.broadcast(dim), key, how)
     return salted_join(fact, dim, key, spread_by, how, hot)
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def no_hot_keys(fact: DataFrame, key: str) -> DataFrame:
     """An empty hot-key list: only NULL keys get spread.
 

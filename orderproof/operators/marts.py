@@ -92,6 +92,7 @@ def mart_order_items(
     customers_u: DataFrame,
     hot_customers: DataFrame | None = None,
     hot_products: DataFrame | None = None,
+    catalog_small: bool | None = None,
 ) -> DataFrame:
     """One row per deduplicated item and matching catalog row; orphans kept.
 
@@ -115,7 +116,9 @@ def mart_order_items(
     customers = _customer_attributes(customers_u).drop("_customer_known")
     orders = salted_join(orders, customers, "customer_id", "order_id", hot=hot_customers)
     unit_cost_total = F.col("quantity") * F.col("unit_cost")
-    with_product = lookup(items_u, catalog, "product_id", "order_item_id", hot=hot_products)
+    with_product = lookup(
+        items_u, catalog, "product_id", "order_item_id", hot=hot_products, small=catalog_small
+    )
     joined = salted_join(
         with_product, orders, "order_id", spread_by="order_item_id",
         hot=no_hot_keys(with_product, "order_id"),

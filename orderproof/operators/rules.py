@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderproof.functions import cents, not_true, parse_date
-from orderproof.operators.joins import no_hot_keys, salted_join
+from orderproof.operators.joins import lookup, no_hot_keys, salted_join
 from orderproof.operators.totals import CAPTURED
 
 CRITICAL = "Critical"
@@ -51,6 +51,7 @@ class Layers(Protocol):
     payment_summary: DataFrame
     hot_customers: DataFrame
     hot_products: DataFrame
+    catalog_is_small: bool
 
 
 def _total(df: DataFrame, expr=None) -> DataFrame:
@@ -494,17 +495,41 @@ ORDER_VIEW_RULES = [
     "payment_amount_mismatch",
     "cancelled_order_with_captured_payment",
     "inactive_customer_on_completed_order",
+    "inactive_product_on_completed_order",
 ]
 
 
+def _item_rollup_for_rules(layers: Layers) -> DataFrame:
+    """Per order: item total and the (item, inactive catalog row) pairs.
+
+    Inactive catalog rows are counted per product first, so a product
+    listed twice as inactive counts twice per item, and the per-product
+    counts are looked up by a size-checked broadcast or a salted join.
+    """
+    inactive = (
+        layers.products.where(F.col("is_active") == F.lit(False))
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("_inactive_rows"))
+    )
+    items = layers.items_u.select("order_item_id", "order_id", "product_id", "net_item_amount")
+    matched = lookup(
+        items, inactive, "product_id", "order_item_id",
+        hot=layers.hot_products, small=layers.catalog_is_small,
+    )
+    return matched.groupBy("order_id").agg(
+        cents(F.sum("net_item_amount")).alias("order_total"),
+        F.sum(F.coalesce(F.col("_inactive_rows"), F.lit(0))).alias("inactive_product_rows"),
+    )
+
+
 def _order_view_counts(layers: Layers) -> DataFrame:
-    """Six order and payment rules from one view of orders beside their payments.
+    """Seven order, payment and item rules from one view of the orders.
 
     Surviving orders (with their customer's active flag) are full-outer
-    joined to per-order payment totals and left-joined to item totals, all
-    on ``order_id``: every payment group and every order appears exactly
-    once, so payments without an order and orders without payments are
-    counted from the same rows.
+    joined to per-order payment totals and left-joined to per-order item
+    totals, all on ``order_id``: every payment group and every order appears
+    exactly once, so payments without an order and orders without payments
+    are counted from the same rows.
     """
     inactive = layers.customers_u.where(F.col("customer_id").isNotNull()).select(
         "customer_id", (F.col("is_active") == F.lit(False)).alias("_inactive")
@@ -517,9 +542,7 @@ def _order_view_counts(layers: Layers) -> DataFrame:
         hot=layers.hot_customers,
     ).withColumn("_order", F.lit(True))
     paid = payment_rollup(layers.payments).withColumn("_paid", F.lit(True))
-    totals = layers.order_totals.where(F.col("order_id").isNotNull()).select(
-        "order_id", "order_total"
-    )
+    totals = _item_rollup_for_rules(layers).where(F.col("order_id").isNotNull())
     view = orders.join(paid, "order_id", "full").join(totals, "order_id", "left")
     has_order = F.col("_order").isNotNull()
     completed = has_order & (F.col("order_status") == F.lit(COMPLETED))
@@ -535,6 +558,9 @@ def _order_view_counts(layers: Layers) -> DataFrame:
         F.count_if(completed & F.coalesce(F.col("_inactive"), F.lit(False))).alias(
             "inactive_customer_on_completed_order"
         ),
+        F.sum(F.when(completed, F.col("inactive_product_rows"))).alias(
+            "inactive_product_on_completed_order"
+        ),
     )
     return _as_rule_rows(counts, ORDER_VIEW_RULES)
 
@@ -544,7 +570,8 @@ def evaluate(layers: Layers, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Rules reading the same frame are answered by one aggregation: the order
     feed (duplicate IDs, invalid dates), the item feed (duplicate IDs,
-    quantities, discounts) and the view of orders beside their payments (six
+    quantities, discounts) and the view of orders beside their payments and
+    items (seven
     rules). The remaining rules each need their own grouping key.
     """
     grouped = {"duplicate_order_id", "invalid_order_date", "duplicate_order_item_id",

@@ -42,7 +42,10 @@ def payment_summary(payments: DataFrame) -> DataFrame:
 
 
 def items_with_product_match(
-    items_u: DataFrame, products: DataFrame, hot_products: DataFrame | None = None
+    items_u: DataFrame,
+    products: DataFrame,
+    hot_products: DataFrame | None = None,
+    catalog_small: bool | None = None,
 ) -> DataFrame:
     """Deduplicated items with ``_product_known``: the product is in the catalog.
 
@@ -51,7 +54,10 @@ def items_with_product_match(
     lands in one shuffle partition.
     """
     keys = distinct_keys(products, ["product_id"], "_product_known")
-    return lookup(items_u, keys, "product_id", "order_item_id", hot=hot_products).withColumn(
+    matched = lookup(
+        items_u, keys, "product_id", "order_item_id", hot=hot_products, small=catalog_small
+    )
+    return matched.withColumn(
         "_product_known", F.coalesce(F.col("_product_known"), F.lit(False))
     )
 
@@ -64,15 +70,21 @@ def _quality_flags() -> list:
 
 
 def item_quality(
-    items_u: DataFrame, products: DataFrame, hot_products: DataFrame | None = None
+    items_u: DataFrame,
+    products: DataFrame,
+    hot_products: DataFrame | None = None,
+    catalog_small: bool | None = None,
 ) -> DataFrame:
     """Per order: any item with an unknown product, any with a bad quantity."""
-    matched = items_with_product_match(items_u, products, hot_products)
+    matched = items_with_product_match(items_u, products, hot_products, catalog_small)
     return matched.groupBy("order_id").agg(*_quality_flags())
 
 
 def order_item_rollup(
-    items_u: DataFrame, products: DataFrame, hot_products: DataFrame | None = None
+    items_u: DataFrame,
+    products: DataFrame,
+    hot_products: DataFrame | None = None,
+    catalog_small: bool | None = None,
 ) -> DataFrame:
     """Totals and item flags per order in one aggregation pass.
 
@@ -80,7 +92,7 @@ def order_item_rollup(
     joins one per-order frame instead of two.
     """
     return (
-        items_with_product_match(items_u, products, hot_products)
+        items_with_product_match(items_u, products, hot_products, catalog_small)
         .groupBy("order_id")
         .agg(
             cents(F.sum("net_item_amount")).alias("order_total"),

@@ -28,8 +28,8 @@ from orderproof.operators.staging import STAGED_NAMES, STAGERS
 from orderproof.plans.run import QualityRun
 from orderproof.session import shared_dir
 from orderproof.sources.extracts import read_csv, sorted_list, write_csv
-from orderproof.sources.feeds import FEED_COLUMNS, LANDING_COLUMNS, Feeds, bind_feed, read_table
-from orderproof.sources.store import HadoopFiles, Layer, TableStore
+from orderproof.sources.feeds import FEED_COLUMNS, Feeds, bind_feed, read_table
+from orderproof.sources.store import HadoopFiles, Layer, TableStore, run_concurrently
 
 LAYERS: tuple[Layer, ...] = (
     Layer("raw", tuple(FEED_COLUMNS)),
@@ -171,11 +171,16 @@ def write_extracts(pipeline: PipelineRun) -> dict[str, str]:
     committed = store.committed(run_id, "extracts")
     if committed is not None:
         return committed
-    paths = {}
-    for file_name, figure in EXTRACTS:
-        path = f"{store.root}/extracts/{run_id}-{store.attempt}/{file_name}"
-        write_csv(getattr(pipeline.run, figure), path)
-        paths[file_name] = path
+    paths = {
+        file_name: f"{store.root}/extracts/{run_id}-{store.attempt}/{file_name}"
+        for file_name, _ in EXTRACTS
+    }
+    run_concurrently(
+        {
+            file_name: (lambda f=figure, p=paths[file_name]: write_csv(getattr(pipeline.run, f), p))
+            for file_name, figure in EXTRACTS
+        }
+    )
     try:
         store.commit(run_id, "extracts", paths)
     except FileExistsError:

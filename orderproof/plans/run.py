@@ -93,6 +93,15 @@ class QualityRun:
         """Products named by a large share of item rows (salted in joins)."""
         return joins.hot_keys(self.feeds.items, "product_id")
 
+    @cached_property
+    def catalog_is_small(self) -> bool:
+        """One size check of the product catalog, shared by every product lookup.
+
+        Product dimensions (distinct keys, inactive counts, catalog columns)
+        have at most as many rows as the catalog feed.
+        """
+        return joins.is_small(self.feeds.products)
+
     # --- totals -----------------------------------------------------------
 
     @cached_property
@@ -105,11 +114,15 @@ class QualityRun:
 
     @cached_property
     def item_quality(self) -> DataFrame:
-        return totals.item_quality(self.items_u, self.products, self.hot_products)
+        return totals.item_quality(
+            self.items_u, self.products, self.hot_products, self.catalog_is_small
+        )
 
     @cached_property
     def order_item_rollup(self) -> DataFrame:
-        return totals.order_item_rollup(self.items_u, self.products, self.hot_products)
+        return totals.order_item_rollup(
+            self.items_u, self.products, self.hot_products, self.catalog_is_small
+        )
 
     # --- rules ------------------------------------------------------------
 
@@ -137,6 +150,7 @@ class QualityRun:
                 self.customers_u,
                 self.hot_customers,
                 self.hot_products,
+                self.catalog_is_small,
             ),
         )
 

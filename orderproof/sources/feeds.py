@@ -8,8 +8,6 @@ out and a missing business column is an error.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,27 +77,59 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class Feeds:
-    """The five raw feeds of one run, business columns as text."""
+    """The five raw feeds of one run, business columns as text.
+
+    Built from DataFrames, or from a loader called the first time a feed is
+    used, so a job that needs one feed reads only that one.
+    """
+
+    FIELDS = ("customers", "products", "orders", "items", "payments")
+
+    def __init__(self, customers=None, products=None, orders=None, items=None, payments=None,
+                 loader=None):
+        self._frames = dict(zip(self.FIELDS, (customers, products, orders, items, payments)))
+        self._loader = loader
+
+    def _frame(self, field: str) -> DataFrame:
+        if self._frames[field] is None:
+            self._frames[field] = self._loader(field)
+        return self._frames[field]
 
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    items: DataFrame
-    payments: DataFrame
+    @property
+    def customers(self) -> DataFrame:
+        return self._frame("customers")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._frame("products")
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._frame("orders")
+
+    @property
+    def items(self) -> DataFrame:
+        return self._frame("items")
+
+    @property
+    def payments(self) -> DataFrame:
+        return self._frame("payments")
 
     def by_table(self) -> dict[str, DataFrame]:
         """The feeds keyed by raw table name."""
-        return dict(zip(FEED_COLUMNS, (getattr(self, f.name) for f in fields(self))))
+        return {table: self._frame(field) for table, field in zip(FEED_COLUMNS, self.FIELDS)}
 
 
 def read_feeds(spark: SparkSession, data_dir: str, landing: bool = False) -> Feeds:
-    """Read the five raw feeds stored as Parquet tables under ``data_dir``."""
-    frames = [
-        bind_feed(read_table(spark, data_dir, name), name, landing) for name in FEED_COLUMNS
-    ]
-    return Feeds(*frames)
+    """The five raw feeds stored as Parquet tables under ``data_dir``, read on use."""
+    tables = dict(zip(Feeds.FIELDS, FEED_COLUMNS))
+
+    def load(field: str) -> DataFrame:
+        name = tables[field]
+        return bind_feed(read_table(spark, data_dir, name), name, landing)
+
+    return Feeds(loader=load)
 
 
 def read_approvals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,9 @@ class HadoopFiles:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if not fs.rename(tmp, p):
+        # HDFS refuses to rename onto an existing name; local file systems
+        # would replace it, so check first there.
+        if fs.exists(p) or not fs.rename(tmp, p):
             fs.delete(tmp, False)
             raise FileExistsError(path)
 
@@ -86,6 +89,20 @@ class Layer:
     tables: tuple[str, ...]
 
 
+# Tables of one layer written at the same time. Spark runs the jobs side by
+# side, so small tables do not leave the cluster idle while one finishes.
+PARALLEL_WRITES = 4
+
+
+def run_concurrently(tasks: dict[str, object], workers: int = PARALLEL_WRITES) -> dict:
+    """Call each zero-argument task from a small thread pool; results by name."""
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 class TableStore:
     """Versioned Parquet tables under ``root`` with a per-run commit log."""
 
@@ -129,7 +146,12 @@ class TableStore:
         """
         versions = self.committed(run_id, layer)
         if versions is None:
-            versions = {name: self.write(name, df, run_id) for name, df in frames.items()}
+            versions = run_concurrently(
+                {
+                    name: (lambda n=name, d=df: self.write(n, d, run_id))
+                    for name, df in frames.items()
+                }
+            )
             try:
                 self.commit(run_id, layer, versions)
             except FileExistsError:
