@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 # Year-month-day with a four-digit year and one- or two-digit month and day,
 # optionally followed by a space or 'T' and a clock time (with optional
-# fraction and zone offset).
+# fraction and zone offset). Group 1 is the year-month-day part.
 DATE_TEXT = (
-    r"^(\d{4})-(\d{1,2})-(\d{1,2})"
+    r"^(\d{4}-\d{1,2}-\d{1,2})"
     r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
 
@@ -33,18 +33,13 @@ def _col(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Parse date text; NULL unless it names a real calendar date.
 
-    Surrounding spaces are ignored and '/' reads as '-'. The matched parts are
-    zero-padded to ISO form and cast with ``try_cast``, which rejects
-    impossible dates such as the 30th of February.
+    Surrounding spaces are ignored and '/' reads as '-'. One anchored regex
+    extracts the year-month-day part (empty when the text does not match),
+    and ``try_to_date`` rejects impossible dates such as the 30th of
+    February, with ANSI mode on or off.
     """
     text = F.regexp_replace(F.trim(_col(c)), "/", "-")
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(text, DATE_TEXT, 1),
-        F.lpad(F.regexp_extract(text, DATE_TEXT, 2), 2, "0"),
-        F.lpad(F.regexp_extract(text, DATE_TEXT, 3), 2, "0"),
-    )
-    return F.when(text.rlike(DATE_TEXT), iso.try_cast("date"))
+    return F.try_to_date(F.regexp_extract(text, DATE_TEXT, 1), "yyyy-M-d")
 
 
 def parse_double(c: Column | str) -> Column:
