@@ -120,3 +120,12 @@ def test_publication_areas_split_every_row_once(spark, small_dir, tmp_path):
     assert review_items.where(F.col("order_id").isNull()).count() == items.where(
         F.col("order_id").isNull()
     ).count()
+
+
+def test_extract_numbers_are_plain_decimals(spark, tmp_path):
+    values = [26767245.1, 0.9235, -0.13, float("nan"), None, 1e22, 100.0]
+    df = spark.createDataFrame(list(enumerate(values)), "k int, v double")
+    path = str(tmp_path / "numbers")
+    write_csv(df.coalesce(1), path)
+    text = [r.v for r in read_csv(spark, path).orderBy(F.col("k").cast("int")).collect()]
+    assert text == ["26767245.1", "0.9235", "-0.13", "NaN", None, "1.0E22", "100"]
