@@ -688,3 +688,46 @@ SELECT file_name, data_rows FROM (VALUES
 def contract_query_sql(select: str) -> str:
     """A statement over the shared layers plus the contract checks."""
     return f"WITH {LAYERS_SQL.strip()},\n{CONTRACT_CHECKS.strip()}\n{select.strip()}"
+
+
+RULE_FAILING_ROWS_SQL = """
+SELECT 'duplicate_customer_id' AS rule_name, 'Critical' AS severity, customer_id AS record_key
+FROM stg_customers GROUP BY customer_id HAVING count(*) > 1
+UNION ALL SELECT 'duplicate_order_id', 'Critical', order_id
+FROM stg_orders GROUP BY order_id HAVING count(*) > 1
+UNION ALL SELECT 'duplicate_order_item_id', 'Critical', order_item_id
+FROM stg_order_items GROUP BY order_item_id HAVING count(*) > 1
+UNION ALL SELECT 'invalid_order_date', 'Critical', r.order_id
+FROM raw_orders r LEFT JOIN stg_orders s ON r.order_id = s.order_id
+WHERE r.order_date IS NOT NULL AND s.order_date IS NULL
+UNION ALL SELECT 'missing_customer_reference', 'Critical', o.order_id FROM stg_orders o
+WHERE o.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM customers_u c WHERE c.customer_id = o.customer_id)
+UNION ALL SELECT 'missing_product_reference', 'Critical', i.order_item_id FROM stg_order_items i
+WHERE i.product_id IS NULL OR NOT EXISTS (SELECT 1 FROM stg_products p WHERE p.product_id = i.product_id)
+UNION ALL SELECT 'invalid_quantity', 'Critical', order_item_id FROM stg_order_items
+WHERE coalesce(quantity <= 0, true)
+UNION ALL SELECT 'invalid_discount', 'Critical', order_item_id FROM stg_order_items
+WHERE coalesce(NOT (discount_pct >= 0 AND discount_pct <= 1), true)
+UNION ALL SELECT 'negative_payment_amount', 'Critical', payment_id FROM stg_payments
+WHERE coalesce(payment_amount < 0, true)
+UNION ALL SELECT 'payment_without_order', 'Critical', p.payment_id FROM stg_payments p
+WHERE p.order_id IS NULL OR NOT EXISTS (SELECT 1 FROM orders_u o WHERE o.order_id = p.order_id)
+UNION ALL SELECT 'completed_order_without_payment', 'Critical', o.order_id FROM orders_u o
+WHERE o.order_status = 'Completed'
+  AND NOT EXISTS (SELECT 1 FROM stg_payments p WHERE p.order_id = o.order_id)
+UNION ALL SELECT 'payment_amount_mismatch', 'Critical', o.order_id FROM orders_u o
+LEFT JOIN order_totals t ON o.order_id = t.order_id
+LEFT JOIN payment_summary p ON o.order_id = p.order_id
+WHERE o.order_status = 'Completed'
+  AND abs(coalesce(p.captured_payment_amount, 0) - coalesce(t.order_total, 0)) > 0.05
+UNION ALL SELECT 'cancelled_order_with_captured_payment', 'Warning', p.payment_id
+FROM orders_u o JOIN stg_payments p ON o.order_id = p.order_id
+WHERE o.order_status = 'Cancelled' AND p.payment_status = 'Captured'
+UNION ALL SELECT 'inactive_customer_on_completed_order', 'Warning', o.order_id
+FROM orders_u o JOIN customers_u c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'Completed' AND c.is_active = false
+UNION ALL SELECT 'inactive_product_on_completed_order', 'Warning', i.order_item_id
+FROM orders_u o JOIN items_u i ON o.order_id = i.order_id
+JOIN stg_products p ON i.product_id = p.product_id
+WHERE o.order_status = 'Completed' AND p.is_active = false
+"""

@@ -42,6 +42,7 @@ CASES = [
     ("unresolved_review_orders", sql.UNRESOLVED_REVIEW_ORDERS_SQL, True),
     ("unmatched_approvals", sql.UNMATCHED_APPROVALS_SQL, False),
 ] + [(name, sql.rule_count_sql(name), True) for name in RULE_NAMES] + [
+    ("rule_failing_rows", sql.RULE_FAILING_ROWS_SQL, False),
     ("contract_required_fields", sql.CONTRACT_REQUIRED_FIELDS_SQL, False),
     ("duplicate_conflicts", sql.DUPLICATE_CONFLICTS_SQL, False),
     ("unparseable_values", sql.UNPARSEABLE_VALUES_SQL, False),
