@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderproof import __version__
 from orderproof.operators.gate import SCORE_THRESHOLD
@@ -254,11 +255,23 @@ def run_report(run: QualityRun) -> DataFrame:
         ).alias("kpis"),
     )
     for name, figure in REPORT_LISTS:
-        listed = sorted_list(getattr(run, figure), _REPORT_ORDER[name](), name)
+        listed = sorted_list(nan_as_null(getattr(run, figure)), _REPORT_ORDER[name](), name)
         report = report.crossJoin(listed)
     return report
 
 
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """Replace NaN in double columns by NULL, which JSON can carry as ``null``."""
+    return df.select(
+        *[
+            F.when(~F.isnan(f.name), F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.DoubleType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def write_report(pipeline: PipelineRun) -> str:
     """Write the run report as one JSON document and commit it."""
     store, run_id = pipeline.store, pipeline.run_id

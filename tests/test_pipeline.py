@@ -129,3 +129,10 @@ def test_extract_numbers_are_plain_decimals(spark, tmp_path):
     write_csv(df.coalesce(1), path)
     text = [r.v for r in read_csv(spark, path).orderBy(F.col("k").cast("int")).collect()]
     assert text == ["26767245.1", "0.9235", "-0.13", "NaN", None, "1.0E22", "100"]
+
+
+def test_report_carries_nan_as_null(spark):
+    from orderproof.plans.pipeline import nan_as_null
+
+    df = spark.createDataFrame([(1, float("nan")), (2, 1.5), (3, None)], "k int, v double")
+    assert [r.v for r in nan_as_null(df).orderBy("k").collect()] == [None, 1.5, None]
