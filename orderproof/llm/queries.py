@@ -16,6 +16,7 @@ from orderproof.llm import (
     quality,
     shards,
     simhash,
+    suffixes,
     urls,
 )
 from orderproof.llm.common import hot_keys, split_join, stored
@@ -49,6 +50,20 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     return urls.judge_urls(table(spark, folder, "pages"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to passages of 50 bytes that an earlier one has."""
+    found = suffixes.drop_repeated_passages(table(spark, folder, "documents"))
+    lost = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        lost.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document; sizes are nearly equal, no shard is to be added."""
     return shards.shard_documents(table(spark, folder, "documents"), SHARDS).select(
