@@ -30,9 +30,9 @@ ROUNDS = 2
 CHILDREN = 8
 POPULATION = 4
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Bytes of text that are tokenized at once, and those of one document.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
 PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
 
