@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 # fraction and zone offset). Group 1 is the year-month-day part.
 DATE_TEXT = (
     r"^(\d{4}-\d{1,2}-\d{1,2})"
-    r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
 # A plain decimal number: optional sign, digits, optional point and fraction,
 # optional exponent. Thousands separators, decimal commas, units and type
 # suffixes are rejected.
-NUMBER_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+NUMBER_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:

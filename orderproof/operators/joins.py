@@ -1,10 +1,9 @@
 """Join helpers that keep row-level joins safe at scale.
 
-A dimension is broadcast only after its size has been checked against a
-bound. Beyond the bound the join is a shuffle join whose hot keys (and the
-NULL key) are salted, so one key holding a large share of the rows never
-lands in a single task. Dimension keys get a match marker so a left join can
-tell "no match" from a NULL attribute.
+Which side is broadcast is left to Spark, which measures bytes at run time.
+Shuffle joins split hot keys and the NULL key, so one key holding a large
+share of the rows never lands in a single task. Dimension keys get a match
+marker so a left join can tell "no match" from a NULL attribute.
 """
 
 from __future__ import annotations
@@ -14,21 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a dimension broadcast to every task. A fixed product
-# catalog stays far below it; tables that grow with the data exceed it and
-# fall back to a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the dimension turns out to be large.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+# Fact rows of one key that a task should read at most; keys with more are hot.
+# n rows have at most n / ROWS_PER_SALT hot keys, so their list can be broadcast.
+ROWS_PER_SALT = 10_000_000
 
 
 def with_marker(dim: DataFrame, marker: str) -> DataFrame:
@@ -45,34 +32,17 @@ def distinct_keys(df: DataFrame, keys: Sequence[str], marker: str) -> DataFrame:
     return with_marker(df.select(*keys).where(cond).distinct(), marker)
 
 
-# A join key holding at least this share of the fact rows is hot. At most
-# 1 / HOT_KEY_SHARE keys can qualify, which bounds the broadcast hot-key list.
-HOT_KEY_SHARE = 0.001
-# Fact rows of one hot key per salt: a hot key is spread over
-# ceil(rows / ROWS_PER_SALT) salts, at most MAX_SALTS.
-ROWS_PER_SALT = 1_000_000
-MAX_SALTS = 4096
-# Salts for fact rows with a NULL key (they never match; they only need spreading).
-NULL_KEY_SALTS = 64
-
-
-def hot_keys(rows: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of ``rows``, with their salt count.
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Keys of more than ``ROWS_PER_SALT`` rows, with the salts to spread each over.
 
     ``rows`` should be a cheap source of the key, such as the delivered feed
     column: counting reads that one column and combines map-side, so each
-    task sends one row per key it saw. The result has at most ``1 / share``
-    rows, so it is safe to broadcast. Salting only spreads work, so a hot
+    task sends one row per key it saw. Salting only spreads work, so a hot
     list taken before deduplication serves joins of the deduplicated rows.
     """
-    keyed = rows.select(key).where(F.col(key).isNotNull())
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = keyed.agg(F.count(F.lit(1)).alias("_total"))
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(ROWS_PER_SALT)), F.lit(MAX_SALTS)).cast("int")
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("_rows") >= F.col("_total") * F.lit(share))
-        .select(key, F.greatest(salts, F.lit(1)).alias("_salts"))
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    return counts.where(F.col("_rows") > ROWS_PER_SALT).select(
+        key, F.ceil(F.col("_rows") / F.lit(ROWS_PER_SALT)).cast("bigint").alias("_salts")
     )
 
 
@@ -92,64 +62,31 @@ def salted_join(
     Fact rows of a hot key get a salt from a hash of ``spread_by`` (a
     deterministic column, so retried tasks reproduce it) and the dimension
     rows of that key are replicated once per salt; all other keys keep salt
-    0. Fact rows with a NULL key are spread too. The join then runs on
-    ``(key, salt)``, so no partition holds more than about ``ROWS_PER_SALT``
-    rows of one key. ``how`` is any join type that keeps fact rows on the
-    left (left, inner, left_semi, left_anti).
+    0. Fact rows with a NULL key match nothing, so the hash itself is their
+    salt and they spread over all tasks, however many they are. ``how`` is any
+    join type that keeps fact rows on the left (left, inner, left_semi,
+    left_anti).
     """
     hot = F.broadcast(hot if hot is not None else hot_keys(fact, key))
-    spread = F.pmod(F.xxhash64(F.col(spread_by)), F.col("_salts"))
+    spread = F.xxhash64(F.col(spread_by))
     salted_fact = fact.join(hot, key, "left").withColumn(
         "_salt",
-        F.when(F.col(key).isNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(NULL_KEY_SALTS)))
-        .when(F.col("_salts").isNotNull(), spread)
-        .otherwise(F.lit(0))
-        .cast("int"),
+        F.when(F.col(key).isNull(), spread)
+        .when(F.col("_salts").isNotNull(), F.pmod(spread, F.col("_salts")))
+        .otherwise(F.lit(0).cast("bigint")),
     ).drop("_salts")
+    last = F.coalesce(F.col("_salts"), F.lit(1)) - F.lit(1)
     salted_dim = dim.join(hot, key, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(
-                F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - F.lit(1))
-            ).otherwise(F.array(F.lit(0)))
-        ),
+        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), last))
     ).drop("_salts")
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
-def lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    spread_by: str,
-    how: str = "left",
-    hot: DataFrame | None = None,
-    small: bool | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join a dimension: broadcast when its size is checked small, else salted.
-
-    ``small`` passes the result of a size check made once for several
-    lookups (see :func:`is_small`); without it ``dim`` is checked here.
-    """
-    if small is None:
-        small = is_small(dim, max_broadcast_rows)
-    if small:
-        return fact.join(F.broadcast(dim), key, how)
-    return salted_join(fact, dim, key, spread_by, how, hot)
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def no_hot_keys(fact: DataFrame, key: str) -> DataFrame:
     """An empty hot-key list: only NULL keys get spread.
 
     For join keys that cannot concentrate (an order ID names at most a few
-    dozen items), this skips the counting pass while still spreading rows
-    whose key is NULL.
+    dozen items), this skips the counting pass.
     """
     key_type = fact.schema[key].dataType.simpleString()
-    return fact.sparkSession.createDataFrame([], f"{key} {key_type}, _salts int")
+    return fact.sparkSession.createDataFrame([], f"{key} {key_type}, _salts bigint")

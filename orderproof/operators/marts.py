@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderproof.functions import cents, not_true
-from orderproof.operators.joins import lookup, no_hot_keys, salted_join, with_marker
+from orderproof.operators.joins import no_hot_keys, salted_join, with_marker
 from orderproof.operators.rules import COMPLETED, is_mismatch
 
 READY = "Ready"
@@ -92,15 +92,13 @@ def mart_order_items(
     customers_u: DataFrame,
     hot_customers: DataFrame | None = None,
     hot_products: DataFrame | None = None,
-    catalog_small: bool | None = None,
 ) -> DataFrame:
     """One row per deduplicated item and matching catalog row; orphans kept.
 
     A product listed twice yields two rows for the item. Order and customer
     attributes come from the surviving order and customer rows, NULL when
-    absent. The fixed-size catalog is broadcast after a size check; the
-    customer lookup and, beyond the check, the product lookup are salted on
-    the hot keys given (see :mod:`orderproof.operators.joins`).
+    absent. Customer and product lookups are salted on the hot keys given
+    (see :mod:`orderproof.operators.joins`).
     """
     catalog = with_marker(
         products.where(F.col("product_id").isNotNull()).select(
@@ -116,8 +114,8 @@ def mart_order_items(
     customers = _customer_attributes(customers_u).drop("_customer_known")
     orders = salted_join(orders, customers, "customer_id", "order_id", hot=hot_customers)
     unit_cost_total = F.col("quantity") * F.col("unit_cost")
-    with_product = lookup(
-        items_u, catalog, "product_id", "order_item_id", hot=hot_products, small=catalog_small
+    with_product = salted_join(
+        items_u, catalog, "product_id", "order_item_id", hot=hot_products
     )
     joined = salted_join(
         with_product, orders, "order_id", spread_by="order_item_id",

@@ -38,10 +38,8 @@ MAX_LAG_HOURS = 72.0
 # Customer-review exposure lists this many customers.
 EXPOSURE_TOP = 20
 
-# Relative standard deviation of the distinct-customer sketch.
-DISTINCT_RSD = 0.01
-# A sketch estimate at or below this is replaced by an exact count.
-EXACT_DISTINCT_BELOW = 1000
+# Binary logarithm of the entries of a distinct-customer sketch.
+DISTINCT_LOG_ENTRIES = 14
 
 # Quantiles of Ready completed order totals, and the sketch accuracy
 # (rank error about 1 / accuracy of the group size).
@@ -205,32 +203,16 @@ def customer_review_exposure(mart_orders: DataFrame, top: int = EXPOSURE_TOP) ->
 
 
 def approx_distinct_customers_by_source(orders_u: DataFrame) -> DataFrame:
-    """Distinct ordering customers per source: HyperLogLog++, exact when small.
+    """Distinct ordering customers per source, from one theta sketch each.
 
-    One pass estimates every group with a fixed-size sketch. Groups whose
-    estimate is small enough to be unreliable in relative terms are counted
-    exactly in a second, narrow aggregation restricted to those groups.
+    The sketch keeps up to 2 ** DISTINCT_LOG_ENTRIES hashes, so smaller groups
+    are counted exactly and larger ones to within about one percent.
     """
-    estimates = orders_u.groupBy("source_system").agg(
-        F.approx_count_distinct("customer_id", rsd=DISTINCT_RSD).alias("estimate"),
+    sketch = F.theta_sketch_agg("customer_id", DISTINCT_LOG_ENTRIES)
+    return orders_u.groupBy("source_system").agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("customers"),
         F.count(F.lit(1)).alias("orders"),
     )
-    small = estimates.where(F.col("estimate") <= EXACT_DISTINCT_BELOW).select(
-        "source_system", F.lit(True).alias("_small")
-    )
-    exact = (
-        orders_u.join(small, orders_u.source_system.eqNullSafe(small.source_system), "left_semi")
-        .groupBy("source_system")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    joined = estimates.join(
-        exact, estimates.source_system.eqNullSafe(exact.source_system), "left"
-    ).select(
-        estimates.source_system,
-        F.coalesce(exact["exact"], estimates["estimate"]).cast("bigint").alias("customers"),
-        estimates["orders"],
-    )
-    return joined
 
 
 def approx_order_total_percentiles(mart_orders: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderproof.functions import cents, not_true, parse_date
-from orderproof.operators.joins import lookup, no_hot_keys, salted_join
+from orderproof.operators.joins import no_hot_keys, salted_join
 from orderproof.operators.totals import CAPTURED
 
 CRITICAL = "Critical"
@@ -51,7 +51,6 @@ class Layers(Protocol):
     payment_summary: DataFrame
     hot_customers: DataFrame
     hot_products: DataFrame
-    catalog_is_small: bool
 
 
 def _total(df: DataFrame, expr=None) -> DataFrame:
@@ -504,7 +503,7 @@ def _item_rollup_for_rules(layers: Layers) -> DataFrame:
 
     Inactive catalog rows are counted per product first, so a product
     listed twice as inactive counts twice per item, and the per-product
-    counts are looked up by a size-checked broadcast or a salted join.
+    counts are looked up by a salted join.
     """
     inactive = (
         layers.products.where(F.col("is_active") == F.lit(False))
@@ -512,9 +511,8 @@ def _item_rollup_for_rules(layers: Layers) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_inactive_rows"))
     )
     items = layers.items_u.select("order_item_id", "order_id", "product_id", "net_item_amount")
-    matched = lookup(
-        items, inactive, "product_id", "order_item_id",
-        hot=layers.hot_products, small=layers.catalog_is_small,
+    matched = salted_join(
+        items, inactive, "product_id", "order_item_id", hot=layers.hot_products
     )
     return matched.groupBy("order_id").agg(
         cents(F.sum("net_item_amount")).alias("order_total"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderproof.functions import cents, not_true
-from orderproof.operators.joins import distinct_keys, lookup
+from orderproof.operators.joins import distinct_keys, salted_join
 
 CAPTURED = "Captured"
 
@@ -45,17 +45,15 @@ def items_with_product_match(
     items_u: DataFrame,
     products: DataFrame,
     hot_products: DataFrame | None = None,
-    catalog_small: bool | None = None,
 ) -> DataFrame:
     """Deduplicated items with ``_product_known``: the product is in the catalog.
 
-    The catalog's distinct keys are broadcast when their count is within the
-    checked bound and salted otherwise, so the best-selling product never
-    lands in one shuffle partition.
+    The join is salted, so the best-selling product never lands in one
+    shuffle partition.
     """
     keys = distinct_keys(products, ["product_id"], "_product_known")
-    matched = lookup(
-        items_u, keys, "product_id", "order_item_id", hot=hot_products, small=catalog_small
+    matched = salted_join(
+        items_u, keys, "product_id", "order_item_id", hot=hot_products
     )
     return matched.withColumn(
         "_product_known", F.coalesce(F.col("_product_known"), F.lit(False))
@@ -73,10 +71,9 @@ def item_quality(
     items_u: DataFrame,
     products: DataFrame,
     hot_products: DataFrame | None = None,
-    catalog_small: bool | None = None,
 ) -> DataFrame:
     """Per order: any item with an unknown product, any with a bad quantity."""
-    matched = items_with_product_match(items_u, products, hot_products, catalog_small)
+    matched = items_with_product_match(items_u, products, hot_products)
     return matched.groupBy("order_id").agg(*_quality_flags())
 
 
@@ -84,7 +81,6 @@ def order_item_rollup(
     items_u: DataFrame,
     products: DataFrame,
     hot_products: DataFrame | None = None,
-    catalog_small: bool | None = None,
 ) -> DataFrame:
     """Totals and item flags per order in one aggregation pass.
 
@@ -92,7 +88,7 @@ def order_item_rollup(
     joins one per-order frame instead of two.
     """
     return (
-        items_with_product_match(items_u, products, hot_products, catalog_small)
+        items_with_product_match(items_u, products, hot_products)
         .groupBy("order_id")
         .agg(
             cents(F.sum("net_item_amount")).alias("order_total"),

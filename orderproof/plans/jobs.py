@@ -246,8 +246,11 @@ def contract_item_order_reference(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contract suite as a lazy frame (see :func:`contract_summary`)."""
-    run = quality_run(spark, data_dir)
+    """The contract suite as a lazy frame (see :func:`contract_summary`).
+
+    An absent field fails its own clause; the other clauses read it as NULL.
+    """
+    run = QualityRun(read_feeds(spark, data_dir, absent_as_null=True))
     feeds = run.feeds
     checks = {
         "unique_key": contract.unique_keys(feeds.products, feeds.payments),
@@ -351,6 +354,11 @@ def run_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.json(pipeline.write_report(done))
 
 
+def run_report_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of the five complete lists of the run report, read back from it."""
+    return pipeline.report_entries(spark, pipeline.write_report(run_pipeline(spark, data_dir)))
+
+
 def publish_ready_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Ready rows apart from Review rows; report rows per area and grain."""
     done = run_pipeline(spark, data_dir)

@@ -16,7 +16,10 @@ Blocked.
 from __future__ import annotations
 
 import hashlib
+import re
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,14 +73,15 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def input_fingerprint(spark: SparkSession, frames: dict[str, DataFrame], threshold: float) -> str:
-    """Identify a run by its input files (path, size, modification time)."""
+    """Identify a run by its input files and plans; each input folder is listed once."""
     files = HadoopFiles(spark)
     digest = hashlib.sha256(f"{__version__}|{threshold}".encode())
     for name in sorted(frames):
-        for path in sorted(frames[name].inputFiles()):
-            p, fs = files._path(path)
-            status = fs.getFileStatus(p)
-            digest.update(f"{name}|{path}|{status.getLen()}|{status.getModificationTime()}".encode())
+        for folder in sorted({path.rpartition("/")[0] for path in frames[name].inputFiles()}):
+            digest.update(f"{name}|{files.describe_folder(folder)}".encode())
+        # The plan tells apart runs over different rows of the same files.
+        plan = frames[name]._jdf.queryExecution().optimizedPlan().toString()
+        digest.update(re.sub(r"#\d+L?", "", plan).encode())
     return digest.hexdigest()[:20]
 
 
@@ -204,13 +208,16 @@ def extract_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     )
 
 
-# Lists embedded in the run report: (name, figure, order of the list).
+# Short lists embedded in the run report.
+EMBEDDED_LISTS = ("failed_rules", "review_queue_head")
+
+# Complete lists that lie beside the report: (list, figure, key field, figure field).
 REPORT_LISTS = (
-    ("failed_rules", "failed_rules"),
-    ("source_system_quality", "source_system_quality"),
-    ("revenue_ready_orders", "revenue_ready_orders"),
-    ("category_metrics", "category_metrics"),
-    ("review_queue_head", "review_queue_head"),
+    ("failed_rules", "failed_rules", "rule_name", "failed_records"),
+    ("source_quality", "source_system_quality", "source_system", "ready_rate"),
+    ("revenue_ready", "revenue_ready_orders", "source_system", "order_total"),
+    ("review_records", "records_requiring_review", "order_id", "order_total"),
+    ("category_metrics", "category_metrics", "category", "net_revenue"),
 )
 
 _REPORT_ORDER = {
@@ -219,28 +226,15 @@ _REPORT_ORDER = {
         F.col("failed_records").desc(),
         F.col("rule_name").asc_nulls_last(),
     ],
-    "source_system_quality": lambda: [
-        F.col("ready_rate").desc(),
-        F.col("orders").desc(),
-        F.col("source_system").asc_nulls_last(),
-    ],
-    "revenue_ready_orders": lambda: [
-        F.col("order_total").desc_nulls_last(),
-        F.col("source_system").asc_nulls_last(),
-    ],
-    "category_metrics": lambda: [
-        F.col("net_revenue").desc_nulls_last(),
-        F.col("category").asc_nulls_last(),
-    ],
     "review_queue_head": lambda: [F.col("order_id").asc_nulls_last()],
 }
 
 
 def run_report(run: QualityRun) -> DataFrame:
-    """One row: verdict, six headline figures and five bounded result lists.
+    """One row: verdict, six headline figures, the failed rules and the first reviews.
 
-    The full review queue is not embedded (it grows with the data); the
-    report carries its first entries and the extracts carry all of it.
+    :func:`write_report` puts the complete lists, which grow with the data,
+    beside the document.
     """
     report = run.verdict.select(
         "publication_status",
@@ -254,8 +248,8 @@ def run_report(run: QualityRun) -> DataFrame:
             "quality_score",
         ).alias("kpis"),
     )
-    for name, figure in REPORT_LISTS:
-        listed = sorted_list(nan_as_null(getattr(run, figure)), _REPORT_ORDER[name](), name)
+    for name in EMBEDDED_LISTS:
+        listed = sorted_list(nan_as_null(getattr(run, name)), _REPORT_ORDER[name](), name)
         report = report.crossJoin(listed)
     return report
 
@@ -272,16 +266,45 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     )
 
 
+def finite_or_null(df: DataFrame) -> DataFrame:
+    """Replace NaN and infinities in double columns by NULL."""
+    return df.select(
+        *[
+            F.when(F.abs(f.name) < float("inf"), F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.DoubleType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def write_report(pipeline: PipelineRun) -> str:
-    """Write the run report as one JSON document and commit it."""
+    """Write the run report as one JSON document and commit it.
+
+    Each complete list is a folder of JSON lines beside the document, whose
+    field ``lists`` names the folder and the number of entries.
+    """
     store, run_id = pipeline.store, pipeline.run_id
     committed = store.committed(run_id, "report")
     if committed is not None:
         return committed["run_report"]
-    path = f"{store.root}/report/{run_id}-{store.attempt}"
-    run_report(pipeline.run).coalesce(1).write.mode("errorifexists").option(
-        "ignoreNullFields", "false"
-    ).json(path)
+    root = f"{store.root}/report/{run_id}-{store.attempt}"
+    counts = []
+    for name, figure, *_ in REPORT_LISTS:
+        own = finite_or_null(getattr(pipeline.run, figure))
+        own.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{root}/{name}")
+        entries = store.spark.read.schema(own.schema).json(f"{root}/{name}").count()
+        counts.append((name, f"{root}/{name}", entries))
+    lists = F.array(
+        *[
+            F.struct(F.lit(n).alias("name"), F.lit(p).alias("path"), F.lit(c).alias("entries"))
+            for n, p, c in counts
+        ]
+    )
+    path = f"{root}/document"
+    run_report(pipeline.run).withColumn("lists", lists).coalesce(1).write.mode(
+        "errorifexists"
+    ).option("ignoreNullFields", "false").json(path)
     try:
         store.commit(run_id, "report", {"run_report": path})
     except FileExistsError:
@@ -289,6 +312,23 @@ def write_report(pipeline: PipelineRun) -> str:
     return path
 
 
+def report_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Every entry of the lists of a written report: list_name, entry_key and figure."""
+    document = spark.read.json(path).first()
+    folders = {entry["name"]: entry["path"] for entry in document["lists"]}
+    frames = [
+        spark.read.schema(f"{key} string, {figure} double")
+        .json(folders[name])
+        .select(
+            F.lit(name).alias("list_name"),
+            F.col(key).alias("entry_key"),
+            F.col(figure).alias("figure"),
+        )
+        for name, _, key, figure in REPORT_LISTS
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
 def publication_run(
     spark: SparkSession,
     raw_tables: dict[str, DataFrame],
@@ -296,13 +336,29 @@ def publication_run(
     threshold: float = SCORE_THRESHOLD,
     until: str | None = None,
 ) -> PipelineRun:
-    """Run (or resume) the whole publication pipeline and write every output."""
+    """Run the whole publication pipeline, write every output and make it current.
+
+    A run that stopped is resumed by the next one over the same input; after a
+    finished one, everything is built anew.
+    """
     store = TableStore(spark, root or default_root(spark))
     run_id = input_fingerprint(spark, raw_tables, threshold)
+    finished = store.files.list_names(f"{store.root}/_finished/{run_id}")
+    done = f"{store.root}/_finished/{run_id}/{len(finished):06d}"
+    run_id = f"{run_id}-{len(finished)}"
     pipeline = build_layers(spark, raw_tables, store, run_id, threshold, until)
     if until is None or until == LAYER_NAMES[-1]:
         write_extracts(pipeline)
         write_report(pipeline)
+        store.publish(
+            {
+                name: path
+                for layer in LAYER_NAMES
+                for name, path in store.committed(run_id, layer).items()
+            }
+        )
+        with suppress(FileExistsError):
+            store.files.write_text_once(done, run_id)
     return pipeline
 
 

@@ -14,7 +14,7 @@ LAYERS_SQL = r"""
 stg_customers AS (
     SELECT customer_id, customer_name, customer_segment, region,
            CASE WHEN regexp_full_match(replace(trim(created_at), '/', '-'),
-                '(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?')
+                '(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?')
                 THEN try_cast(
                     regexp_extract(replace(trim(created_at), '/', '-'), '^(\d{4})-(\d{1,2})-(\d{1,2})', 1) || '-' ||
                     lpad(regexp_extract(replace(trim(created_at), '/', '-'), '^(\d{4})-(\d{1,2})-(\d{1,2})', 2), 2, '0') || '-' ||
@@ -35,7 +35,7 @@ stg_products AS (
 stg_orders AS (
     SELECT order_id,
            CASE WHEN regexp_full_match(replace(trim(order_date), '/', '-'),
-                '(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?')
+                '(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?')
                 THEN try_cast(
                     regexp_extract(replace(trim(order_date), '/', '-'), '^(\d{4})-(\d{1,2})-(\d{1,2})', 1) || '-' ||
                     lpad(regexp_extract(replace(trim(order_date), '/', '-'), '^(\d{4})-(\d{1,2})-(\d{1,2})', 2), 2, '0') || '-' ||
@@ -64,7 +64,7 @@ stg_order_items AS (
 stg_payments AS (
     SELECT payment_id, order_id,
            CASE WHEN regexp_full_match(replace(trim(payment_date), '/', '-'),
-                '(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?')
+                '(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?')
                 THEN try_cast(
                     regexp_extract(replace(trim(payment_date), '/', '-'), '^(\d{4})-(\d{1,2})-(\d{1,2})', 1) || '-' ||
                     lpad(regexp_extract(replace(trim(payment_date), '/', '-'), '^(\d{4})-(\d{1,2})-(\d{1,2})', 2), 2, '0') || '-' ||
@@ -490,7 +490,7 @@ SELECT 'raw_payments', payment_id, count(*)::BIGINT,
 FROM raw_payments GROUP BY payment_id HAVING count(*) > 1
 """
 
-_DATE_TEXT = r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?"
+_DATE_TEXT = r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?"
 _NUMBER_TEXT = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
 

@@ -85,23 +85,14 @@ class QualityRun:
 
     @cached_property
     def hot_customers(self) -> DataFrame:
-        """Customers placing a large share of order rows (salted in joins)."""
+        """Customers with more order rows than a task should read (salted in joins)."""
         return joins.hot_keys(self.feeds.orders, "customer_id")
 
     @cached_property
     def hot_products(self) -> DataFrame:
-        """Products named by a large share of item rows (salted in joins)."""
+        """Products in more item rows than a task should read (salted in joins)."""
         return joins.hot_keys(self.feeds.items, "product_id")
 
-    @cached_property
-    def catalog_is_small(self) -> bool:
-        """One size check of the product catalog, shared by every product lookup.
-
-        Product dimensions (distinct keys, inactive counts, catalog columns)
-        have at most as many rows as the catalog feed.
-        """
-        return joins.is_small(self.feeds.products)
-
     # --- totals -----------------------------------------------------------
 
     @cached_property
@@ -114,15 +105,11 @@ class QualityRun:
 
     @cached_property
     def item_quality(self) -> DataFrame:
-        return totals.item_quality(
-            self.items_u, self.products, self.hot_products, self.catalog_is_small
-        )
+        return totals.item_quality(self.items_u, self.products, self.hot_products)
 
     @cached_property
     def order_item_rollup(self) -> DataFrame:
-        return totals.order_item_rollup(
-            self.items_u, self.products, self.hot_products, self.catalog_is_small
-        )
+        return totals.order_item_rollup(self.items_u, self.products, self.hot_products)
 
     # --- rules ------------------------------------------------------------
 
@@ -150,7 +137,6 @@ class QualityRun:
                 self.customers_u,
                 self.hot_customers,
                 self.hot_products,
-                self.catalog_is_small,
             ),
         )
 

@@ -57,14 +57,19 @@ class MissingFieldError(ValueError):
     """A feed lacks a business column that staging needs."""
 
 
-def bind_feed(df: DataFrame, feed: str, landing: bool = False) -> DataFrame:
+def bind_feed(
+    df: DataFrame, feed: str, landing: bool = False, absent_as_null: bool = False
+) -> DataFrame:
     """Select a feed's business columns by name, as text.
 
-    With ``landing`` the two landing columns are kept as well.
+    With ``landing`` the two landing columns are kept as well. A missing
+    column is an error, or all NULL with ``absent_as_null``.
     """
     wanted = list(FEED_COLUMNS[feed])
     missing = [c for c in wanted if c not in df.columns]
-    if missing:
+    if absent_as_null:
+        df = df.withColumns({c: F.lit(None).cast("string") for c in missing})
+    elif missing:
         raise MissingFieldError(f"{feed} lacks required column(s): {', '.join(missing)}")
     cols = [F.col(c).cast("string").alias(c) for c in wanted]
     if landing:
@@ -121,13 +126,15 @@ class Feeds:
         return {table: self._frame(field) for table, field in zip(FEED_COLUMNS, self.FIELDS)}
 
 
-def read_feeds(spark: SparkSession, data_dir: str, landing: bool = False) -> Feeds:
+def read_feeds(
+    spark: SparkSession, data_dir: str, landing: bool = False, absent_as_null: bool = False
+) -> Feeds:
     """The five raw feeds stored as Parquet tables under ``data_dir``, read on use."""
     tables = dict(zip(Feeds.FIELDS, FEED_COLUMNS))
 
     def load(field: str) -> DataFrame:
         name = tables[field]
-        return bind_feed(read_table(spark, data_dir, name), name, landing)
+        return bind_feed(read_table(spark, data_dir, name), name, landing, absent_as_null)
 
     return Feeds(loader=load)
 

@@ -15,6 +15,7 @@ the same code works on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -74,6 +75,12 @@ class HadoopFiles:
             fs.delete(tmp, False)
             raise FileExistsError(path)
 
+    def describe_folder(self, path: str) -> str:
+        """Path, size and modification time of everything in a folder, from one listing."""
+        p, fs = self._path(path)
+        listed = str(self._jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(p)))
+        return re.sub(r"access_time=\d+", "", listed)
+
     def list_names(self, path: str) -> list[str]:
         p, fs = self._path(path)
         if not fs.exists(p):
@@ -159,23 +166,28 @@ class TableStore:
                 versions = self.committed(run_id, layer)
         return {name: self.read_version(path) for name, path in versions.items()}
 
-    def latest(self, name: str) -> DataFrame:
-        """The most recently committed version of table ``name`` of any run."""
-        best = None
-        for run_id in self.files.list_names(f"{self.root}/_log"):
-            for entry in self.files.list_names(f"{self.root}/_log/{run_id}"):
-                if not entry.endswith(".json") or entry.startswith("_"):
-                    continue
-                record = json.loads(self.files.read_text(f"{self.root}/_log/{run_id}/{entry}"))
-                if name in record["tables"]:
-                    path = record["tables"][name]
-                    stamp = self._modified(path)
-                    if best is None or stamp > best[0]:
-                        best = (stamp, path)
-        if best is None:
-            raise KeyError(name)
-        return self.read_version(best[1])
+    def publish(self, tables: dict[str, str]) -> None:
+        """Make a finished run's tables the current ones, all at once.
 
-    def _modified(self, path: str) -> int:
-        p, fs = self.files._path(path)
-        return int(fs.getFileStatus(p).getModificationTime())
+        Each publication is a new numbered record, created whole or not at
+        all; the highest number is current. Readers see the tables of one run.
+        """
+        while True:
+            records = self._records()
+            number = int(records[-1].removesuffix(".json")) + 1 if records else 0
+            path = f"{self.root}/_current/{number:012d}.json"
+            try:
+                return self.files.write_text_once(path, json.dumps(tables))
+            except FileExistsError:
+                continue
+
+    def _records(self) -> list[str]:
+        return [n for n in self.files.list_names(f"{self.root}/_current") if n[0].isdigit()]
+
+    def current(self, name: str) -> DataFrame:
+        """Table ``name`` of the run published last."""
+        records = self._records()
+        if not records:
+            raise KeyError(name)
+        record = self.files.read_text(f"{self.root}/_current/{records[-1]}")
+        return self.read_version(json.loads(record)[name])

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import duck
+from comparing import duck
 from orderproof.plans import jobs
 from orderproof.plans import reference_sql as sql
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from orderproof.operators.rules import RULE_NAMES
 from orderproof.plans import jobs
 from orderproof.plans import reference_sql as sql

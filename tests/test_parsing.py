@@ -63,3 +63,11 @@ def test_flags(spark):
 )
 def test_cents_scale_then_round(spark, value, expected):
     assert _one(spark, cents, [value], "double") == [expected]
+
+
+def test_impossible_times_and_line_breaks_do_not_parse(spark):
+    texts = ["2024-01-05 99:99", "2024-01-05 24:00", "2024-01-05 23:59:60", "2024-01-05\n", "12\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert rows.where(parse_date("t").isNotNull() | parse_double("t").isNotNull()).count() == 0
+    good = spark.createDataFrame([("2024-01-05 7:30",), ("2024-01-05T23:59:59Z",)], "t string")
+    assert good.where(parse_date("t").isNotNull()).count() == 2

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from orderproof.plans import pipeline
 from orderproof.sources.extracts import load_csv_feed, read_csv, write_csv
 from orderproof.sources.feeds import MissingFieldError
@@ -136,3 +136,52 @@ def test_report_carries_nan_as_null(spark):
 
     df = spark.createDataFrame([(1, float("nan")), (2, 1.5), (3, None)], "k int, v double")
     assert [r.v for r in nan_as_null(df).orderBy("k").collect()] == [None, 1.5, None]
+
+
+def test_report_lists_are_complete(spark, odd_dir, tmp_path):
+    done = pipeline.publication_run(spark, _raw(spark, odd_dir), str(tmp_path / "store"))
+    entries = pipeline.report_entries(spark, pipeline.write_report(done)).collect()
+    reviews = [r.entry_key for r in entries if r.list_name == "review_records"]
+    expected = [r.order_id for r in done.run.records_requiring_review.collect()]
+    assert len(expected) > 10
+    assert sorted(reviews, key=str) == sorted(expected, key=str)
+    assert {r.list_name for r in entries} == {name for name, *_ in pipeline.REPORT_LISTS}
+
+
+def test_current_tables_follow_the_last_run(spark, small_dir, tmp_path):
+    every = _raw(spark, small_dir)
+    early = {n: df.where("received_at < '2026-07-01'") for n, df in every.items()}
+    root = str(tmp_path / "store")
+    counts = []
+    for raw in (early, every, early):
+        done = pipeline.publication_run(spark, raw, root)
+        counts.append({t: done.store.current(t).count() for x in pipeline.LAYERS for t in x.tables})
+        assert counts[-1]["raw_orders"] == raw["raw_orders"].count()
+    assert counts[0] == counts[2] != counts[1]
+    assert done.run_id.endswith("-1")
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    # Made-up deliveries: columns in order, reversed, and with one too many.
+    columns = ["order_id", "order_date", "customer_id", "order_status", "source_system"]
+    deliveries = {"a": columns, "b": columns[::-1], "c": ["note", *columns]}
+    for name, header in deliveries.items():
+        row = ",".join(f"{name} {c}" for c in header)
+        (tmp_path / f"{name}.csv").write_text(",".join(header) + "\n" + row + "\n")
+    rows = load_csv_feed(spark, str(tmp_path), "raw_orders").collect()
+    assert sorted(map(tuple, rows)) == [tuple(f"{n} {c}" for c in columns) for n in "abc"]
+
+
+def test_contract_reports_an_absent_field(spark, small_dir, tmp_path):
+    from orderproof.plans import jobs
+    from orderproof.sources.feeds import FEED_COLUMNS, read_table
+
+    for name in FEED_COLUMNS:
+        rows = read_table(spark, small_dir, name)
+        rows.drop("list_price").write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = jobs.contract_summary(spark, str(tmp_path)).collect()
+    whole = jobs.contract_summary(spark, small_dir).collect()
+    key = lambda r: (r.clause, r.table_name, r.column_name)
+    assert {key(r) for r in found} == {key(r) for r in whole}
+    changed = {key(r): r.failed_records for r in found if r not in whole}
+    assert set(x[2] for x in changed) == {"list_price"} and 1 in changed.values()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from orderproof.operators import rules
 from orderproof.plans import jobs
 from orderproof.plans.run import QualityRun
