@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from itertools import pairwise
-from pathlib import Path
+from contextlib import ExitStack
+from itertools import compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -165,26 +165,33 @@ def sort_suffixes(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
         return np.where(at > starts[document], symbols[np.maximum(at, 1) - 1], 0).astype(np.uint8)
 
     n = len(ends)
-    with tempfile.TemporaryDirectory() as folder:
-        files = [(Path(folder, "bwt"), np.uint8), (Path(folder, "lcp"), np.uint8)]
-        files.append((Path(folder, "names"), np.int32))
+    with ExitStack() as opened:
+        files = [opened.enter_context(tempfile.TemporaryFile()) for _ in range(3)]
         document = np.arange(n)
         places = np.arange(n)
         columns = [before(ends, document), np.zeros(n, np.uint8), ends.astype(np.int32)]
         while len(places):
-            for column, (file, _) in zip(columns, files, strict=True):
+            # Files only grow, so each is written over from its start.
+            for column, file in zip(columns, files, strict=True):
+                file.seek(0)
                 column.tofile(file)
-            bwt, lcp, names = (np.fromfile(file, kind) for file, kind in files)
-            order = np.argsort(bwt, kind="stable")
-            fresh = np.zeros(len(bwt), bool)
-            fresh[places] = bwt[places] > 0
-            ended = len(bwt) - np.count_nonzero(bwt)
-            new = np.flatnonzero(fresh[order])
-            if not len(new):
+                file.seek(0)
+            bwt, lcp, names = (
+                np.fromfile(file, column.dtype) for column, file in zip(columns, files, strict=True)
+            )
+            # Occurrences in order: the symbol above its place, in one number each.
+            kind = np.uint32 if len(bwt) <= 1 << 24 else np.uint64
+            shift = kind(np.iinfo(kind).bits - 8)
+            order = (bwt.astype(kind) << shift) | np.arange(len(bwt), dtype=kind)
+            fresh = np.sort(order[places[bwt[places] > 0]])
+            if not len(fresh):
                 break
-            here = order[new]
+            order.sort()
+            ended = len(bwt) - np.count_nonzero(bwt)
+            new = np.searchsorted(order, fresh)
+            around = np.stack((new - 1, new, np.minimum(new + 1, len(order) - 1)))
+            lower, here, upper = (order[around] & ((kind(1) << shift) - kind(1))).astype(np.int64)
             document = document[np.searchsorted(places, here)]
-            lower, upper = order[new - 1], order[np.minimum(new + 1, len(order) - 1)]
             same_lower = (new > 0) & (bwt[lower] == bwt[here])
             same_upper = (new + 1 < len(order)) & (bwt[upper] == bwt[here])
             low = np.concatenate((lower[same_lower], here[same_upper])) + 1
@@ -247,10 +254,12 @@ def _shared_keys(blocks: DataFrame, buckets: int, match: int) -> DataFrame:
 def _shared_segments(blocks: DataFrame, shared: DataFrame, buckets: int, match: int) -> DataFrame:
     """Segments with shared keys: one row for each bucket, and one (bucket -1) that says where.
 
-    A block sends equal segments once, with the smallest doc_id that has them.
+    A block sends equal segments once, with the smallest doc_id that has them;
+    their text is compressed.
     """
 
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        packer = zstandard.ZstdCompressor(1)
         for batch in batches:
             for row in batch.itertuples():
                 text, ends = unpacked(row.text), np.cumsum(row.sizes)
@@ -290,7 +299,7 @@ def _shared_segments(blocks: DataFrame, shared: DataFrame, buckets: int, match:
                             int(bucket[lead[low]]),
                             row.block,
                             sizes.tobytes(),
-                            b"".join(strings[low:high]),
+                            packer.compress(b"".join(strings[low:high])),
                             ids[lead[low:high]].tobytes(),
                         )
                     )
@@ -308,21 +317,30 @@ def _earlier_strings(sent: DataFrame, match: int) -> DataFrame:
     def sorted_out(rows: pd.DataFrame) -> pd.DataFrame:
         sizes = [np.frombuffer(x, np.int32) for x in rows["sizes"]]
         ids = np.concatenate([np.frombuffer(x, np.int64) for x in rows["ids"]])
-        raw = b"".join(rows["text"])
+        raw = b"".join(map(zstandard.ZstdDecompressor().decompress, rows["text"]))
         ends = np.cumsum(np.concatenate(sizes), dtype=np.int64)
         least: dict[bytes, int] = {}
         strings = [raw[a:b] for a, b in pairwise([0, *ends.tolist()])]
         for string, doc_id in zip(strings, ids.tolist(), strict=True):
             least[string] = min(least.get(string, LAST), doc_id)
         number = {string: i for i, string in enumerate(least)}
-        own_ends = np.cumsum([len(x) for x in least])
-        text = np.frombuffer(b"".join(least), np.uint8)
-        owners = first_owners(text, own_ends, np.fromiter(least.values(), np.int64), match)
-        begins = np.concatenate(([0], own_ends[:-1]))[[number[x] for x in strings]]
+        lengths, first = np.array([len(x) for x in least]), np.fromiter(least.values(), np.int64)
+        # A segment alone with its seed shares no string with another.
+        heads = np.frombuffer(b"".join(x[:match] for x in least), np.uint8)
+        _, seed, members = np.unique(
+            _seeds(heads, match)[::match], return_inverse=True, return_counts=True
+        )
+        met = members[seed] > 1
+        owners = np.repeat(first, lengths)
+        if met.any():
+            text = np.frombuffer(b"".join(compress(least, met)), np.uint8)
+            found = first_owners(text, np.cumsum(lengths[met]), first[met], match)
+            owners[np.repeat(met, lengths)] = found[:-1]
+        begins = (np.cumsum(lengths) - lengths)[[number[x] for x in strings]]
         starts = np.concatenate(sizes) - match + 1
         bits = np.zeros(len(ids), np.uint64)
         for k in range(int(starts.max())):
-            earlier = (k < starts) & (owners[np.minimum(begins + k, len(text))] < ids)
+            earlier = (k < starts) & (owners[np.minimum(begins + k, len(owners) - 1)] < ids)
             bits |= earlier.astype(np.uint64) << np.uint64(k)
         parts = np.split(bits, np.cumsum([len(x) for x in sizes])[:-1])
         return pd.DataFrame(
