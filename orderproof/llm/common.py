@@ -26,6 +26,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, parts: int, name: str) -> DataFrame:
+    """Like :func:`stored`, in ``parts`` buckets by ``key``.
+
+    A join on ``key`` with rows in as many partitions doesn't shuffle it again.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, f"corpus-{name}")
+    table = path.rpartition("/")[2].replace("-", "_")
+    rows = df.repartition(parts, key).write.format("parquet").bucketBy(parts, key)
+    rows.option("path", path).saveAsTable(table)
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # Only the name goes; the files are outside the warehouse.
+    return found
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderproof.llm.common import stored
+from orderproof.llm.common import stored, stored_by
 
 MATCH_BYTES = 50
 #: Bytes of a seed: a power of two.
@@ -34,19 +34,27 @@ SEED_BYTES = 16
 MAX_STARTS = 50
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
+#: Text of the blocks that one task reads, and how many such tasks there are at most.
+PART_BYTES = 32 << 20
+MAX_PARTS = 100_000
+#: Compression level of texts.
+LEVEL = 3
 #: Text positions that are hashed at once.
 PIECE = 1 << 17
 LAST = np.iinfo(np.int64).max
 
 
-def make_blocks(docs: DataFrame) -> DataFrame:
-    """Rows of about BLOCK_BYTES of text: block, doc_ids, sizes and text (compressed)."""
+def make_blocks(docs: DataFrame, parts: int) -> DataFrame:
+    """Rows of about BLOCK_BYTES of text: block, doc_ids, sizes and text (compressed).
+
+    They are stored in ``parts`` buckets by block.
+    """
 
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids: list[int] = []
         raw: list[bytes] = []
         size = 0
-        packer = zstandard.ZstdCompressor(1)
+        packer = zstandard.ZstdCompressor(LEVEL)
 
         def block() -> pd.DataFrame:
             sizes = [len(x) for x in raw]
@@ -69,7 +77,8 @@ def make_blocks(docs: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     blocks = rows.mapInPandas(joined, "doc_ids array<long>, sizes array<long>, text binary")
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    return stored_by(blocks, "block", parts, "blocks")
 
 
 def unpacked(text: bytes) -> np.ndarray:
@@ -251,7 +260,9 @@ def _shared_keys(blocks: DataFrame, buckets: int, match: int) -> DataFrame:
     return asked.groupBy("bucket").applyInPandas(answered, schema)
 
 
-def _shared_segments(blocks: DataFrame, shared: DataFrame, buckets: int, match: int) -> DataFrame:
+def _shared_segments(
+    blocks: DataFrame, shared: DataFrame, buckets: int, parts: int, match: int
+) -> DataFrame:
     """Segments with shared keys: one row for each bucket, and one (bucket -1) that says where.
 
     A block sends equal segments once, with the smallest doc_id that has them;
@@ -259,7 +270,7 @@ def _shared_segments(blocks: DataFrame, shared: DataFrame, buckets: int, match:
     """
 
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = zstandard.ZstdCompressor(1)
+        packer = zstandard.ZstdCompressor(LEVEL)
         for batch in batches:
             for row in batch.itertuples():
                 text, ends = unpacked(row.text), np.cumsum(row.sizes)
@@ -305,7 +316,11 @@ def _shared_segments(blocks: DataFrame, shared: DataFrame, buckets: int, match:
                     )
                 yield pd.DataFrame(sent, columns=["bucket", "block", "sizes", "text", "ids"])
 
-    answers = shared.groupBy("block").agg(F.collect_list(F.struct("bucket", "keys")).alias("answers"))
+    answers = (
+        shared.repartition(parts, "block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("bucket", "keys")).alias("answers"))
+    )
     return blocks.join(answers, "block", "left").mapInPandas(
         chosen, "bucket long, block long, sizes binary, text binary, ids binary"
     )
@@ -364,15 +379,18 @@ def drop_repeated_passages(docs: DataFrame, match: int = MATCH_BYTES) -> DataFra
     200. Columns: doc_id, n_bytes, spans (start and end of each maximal removed
     run) and kept (the remaining bytes, which may cut a character).
     """
-    blocks = make_blocks(docs)
-    total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)))
-    buckets = max(1, -(-(total.first()[0] or 0) // BUCKET_BYTES))
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    buckets, parts = -(-total // BUCKET_BYTES), min(-(-total // PART_BYTES), MAX_PARTS)
+    blocks = make_blocks(docs, parts)
     shared = stored(_shared_keys(blocks, buckets, match), "seeds")
-    sent = stored(_shared_segments(blocks, shared, buckets, match), "segments")
+    sent = stored(_shared_segments(blocks, shared, buckets, parts, match), "segments")
     bits = _earlier_strings(sent, match)
     places = sent.where("bucket = -1").select("block", F.col("sizes").alias("places"))
-    answers = bits.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("bucket", "bits"))).alias("answers")
+    places = places.repartition(parts, "block")
+    answers = (
+        bits.repartition(parts, "block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "bits"))).alias("answers"))
     )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
