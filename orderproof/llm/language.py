@@ -7,14 +7,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 #: Letter trigrams are hashed to so many features.
 FEATURES = 1 << 14
-#: Documents of each language that its model is learned from at most: those
-#: with the smallest hashes.
+#: Documents of each language that its model is learned from, about: those with
+#: the smallest hashes. All, if a language has fewer.
 TRAIN_ROWS = 2_000
 SMOOTHING = 0.5
 TURNS = 12
@@ -43,14 +43,18 @@ def trigrams(text: str | None) -> np.ndarray:
 def fit_languages(rows: DataFrame, train_rows: int = TRAIN_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities of each feature, from columns text and lang.
 
-    Learns from at most ``train_rows`` documents of each language.
+    Learns from about ``train_rows`` documents of each language: a language of
+    n rows gives those in the lowest ``train_rows / n`` of the range of hashes,
+    equal texts once. So no task sorts a language, and only chosen texts move.
+    The table of languages is as long as the model, so it can be broadcast.
     """
-    first = Window.partitionBy("lang").orderBy("order", "text")
+    known = rows.where("lang is not null and text is not null")
+    sizes = known.groupBy("lang").agg((F.lit(float(train_rows)) / F.count("*")).alias("part"))
     chosen = (
-        rows.where("lang is not null and text is not null")
-        .select("lang", "text", F.xxhash64("text").alias("order"))
-        .withColumn("place", F.row_number().over(first))
-        .where(F.col("place") <= train_rows)
+        known.select("lang", "text", F.xxhash64("text").alias("hash"))
+        .join(F.broadcast(sizes), "lang")
+        .where(F.col("hash") / F.lit(2.0**64) + F.lit(0.5) <= F.col("part"))
+        .dropDuplicates(["lang", "hash"])
     )
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -63,9 +67,8 @@ def fit_languages(rows: DataFrame, train_rows: int = TRAIN_ROWS) -> tuple[list[s
             at = counts.nonzero()[0]
             yield pd.DataFrame({"lang": lang, "feature": at, "n": counts[at]})
 
-    spread = chosen.select("lang", "text", "place").repartition(F.col("place") % 64)
     counts = (
-        spread.select("lang", "text")
+        chosen.select("lang", "text")
         .mapInPandas(counted, "lang string, feature long, n long")
         .groupBy("lang", "feature")
         .agg(F.sum("n").alias("n"))
