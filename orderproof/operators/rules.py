@@ -113,11 +113,22 @@ def invalid_order_date_count(layers: Layers) -> DataFrame:
 
 
 def invalid_order_date_rows(layers: Layers) -> DataFrame:
-    raw = layers.raw_orders.where(F.col("order_date").isNotNull()).select("order_id")
-    bad = layers.orders.where(F.col("order_date").isNull() & F.col("order_id").isNotNull())
-    paired = raw.join(bad.select("order_id"), "order_id", "inner")
+    """One row per counted pair, without joining an ID's copies to each other.
+
+    Each raw row with date text looks up how many staged rows of its ID lack a
+    date, and repeats itself that often.
+    """
+    raw = layers.raw_orders.where(F.col("order_date").isNotNull()).select("order_id", "customer_id")
+    undated = (
+        _date_pairs_per_order(layers.raw_orders)
+        .where(F.col("order_id").isNotNull() & (F.col("without_date") > 0))
+        .select("order_id", "without_date")
+    )
+    paired = salted_join(raw, undated, "order_id", "customer_id", how="inner").select(
+        "order_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("without_date")))
+    )
     orphans = raw.where(F.col("order_id").isNull())
-    return _rows(paired.unionByName(orphans), "order_id")
+    return _rows(paired.select("order_id").unionByName(orphans.select("order_id")), "order_id")
 
 
 # --- references -----------------------------------------------------------
@@ -308,7 +319,10 @@ def inactive_customer_count(layers: Layers) -> DataFrame:
 
 def inactive_customer_rows(layers: Layers) -> DataFrame:
     inactive = _inactive_customer_keys(layers.customers_u)
-    rows = _completed(layers.orders_u).join(inactive, "customer_id", "left_semi")
+    rows = salted_join(
+        _completed(layers.orders_u), inactive, "customer_id", "order_id", "left_semi",
+        layers.hot_customers,
+    )
     return _rows(rows, "order_id")
 
 
@@ -335,7 +349,10 @@ def inactive_product_count(layers: Layers) -> DataFrame:
 
 
 def inactive_product_rows(layers: Layers) -> DataFrame:
-    rows = _completed_items(layers).join(_inactive_products(layers.products), "product_id")
+    rows = salted_join(
+        _completed_items(layers), _inactive_products(layers.products), "product_id",
+        "order_item_id", "inner", layers.hot_products,
+    )
     return _rows(rows, "order_item_id")
 
 

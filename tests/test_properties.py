@@ -32,6 +32,23 @@ def test_failing_rows_add_up_to_counts(spark, odd_dir):
         assert listed.get(row.rule_name, 0) == row.failed_records, row.rule_name
 
 
+def test_date_pairs_of_a_much_repeated_order(spark, odd_dir):
+    feeds = read_feeds(spark, odd_dir)
+    copies = (
+        feeds.orders.limit(1)
+        .withColumns({"order_id": F.lit("REPEATED"), "order_date": F.lit("no date")})
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+        .drop("copy")
+    )
+    run = QualityRun(
+        Feeds(feeds.customers, feeds.products, feeds.orders.unionByName(copies), feeds.items,
+              feeds.payments)
+    )
+    listed = rules.invalid_order_date_rows(run)
+    assert listed.where("record_key = 'REPEATED'").count() == 2000 * 2000
+    assert listed.count() == run.rule("invalid_order_date").first()["failed_records"]
+
+
 def test_staging_keeps_rows_and_dedup_is_idempotent(spark, odd_dir):
     run = _run(spark, odd_dir)
     assert run.orders.count() == run.feeds.orders.count()
