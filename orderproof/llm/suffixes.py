@@ -85,16 +85,16 @@ def unpacked(text: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(text), np.uint8)
 
 
-def _seeds(text: np.ndarray, match: int) -> np.ndarray:
-    """The smallest hash of SEED_BYTES bytes in the string from each position."""
+def _seeds(text: np.ndarray, match: int, size: int = SEED_BYTES) -> np.ndarray:
+    """The smallest hash of ``size`` bytes, a power of two, in the string from each position."""
     hashes, power, width = text.astype(np.uint64) + np.uint64(1), 0x100000001B3, 1
-    while width < SEED_BYTES:
+    while width < size:
         hashes = hashes[:-width] * np.uint64(power) + hashes[width:]
         power, width = power * power % 2**64, 2 * width
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     hashes ^= hashes >> np.uint64(32)
-    wanted, width = match - SEED_BYTES + 1, 1
+    wanted, width = match - size + 1, 1
     while 2 * width <= wanted:
         hashes = np.minimum(hashes[:-width], hashes[width:])
         width *= 2
@@ -221,6 +221,34 @@ def sort_suffixes(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return columns[2], columns[1]
 
 
+def meeting(text: np.ndarray, ends: np.ndarray, match: int) -> np.ndarray:
+    """Whether each segment may share a string of ``match`` bytes with another one.
+
+    Compares each string's seed together with a longer one, of the longest power
+    of two in ``match``. Segments that share a string share both.
+    """
+    size = 1 << (match.bit_length() - 1)
+    lengths = np.diff(ends, prepend=0)
+    heads = text[np.add.outer(ends - lengths, np.arange(match)).ravel()]
+    short = _seeds(heads, match)[::match] * np.uint64(0x9E3779B97F4A7C15)
+    seeds = np.concatenate(
+        [
+            _seeds(text[at : at + PIECE + match - 1], match, size)
+            for at in range(0, len(text) - match + 1, PIECE)
+        ]
+    )
+    own = np.repeat(np.arange(len(ends)), lengths)[: len(seeds)]
+    used = np.arange(len(seeds)) + match <= ends[own]
+    used[1:] &= (seeds[1:] != seeds[:-1]) | (own[1:] != own[:-1])
+    seeds, own = seeds[used] ^ short[own[used]], own[used]
+    order = np.argsort(seeds)
+    seeds, own = seeds[order], own[order]
+    same = (seeds[1:] == seeds[:-1]) & (own[1:] != own[:-1])
+    out = np.zeros(len(ends), bool)
+    out[own[1:][same]] = out[own[:-1][same]] = True
+    return out
+
+
 def first_owners(
     text: np.ndarray, ends: np.ndarray, owners: np.ndarray, match: int
 ) -> np.ndarray:
@@ -340,12 +368,8 @@ def _earlier_strings(sent: DataFrame, match: int) -> DataFrame:
             least[string] = min(least.get(string, LAST), doc_id)
         number = {string: i for i, string in enumerate(least)}
         lengths, first = np.array([len(x) for x in least]), np.fromiter(least.values(), np.int64)
-        # A segment alone with its seed shares no string with another.
-        heads = np.frombuffer(b"".join(x[:match] for x in least), np.uint8)
-        _, seed, members = np.unique(
-            _seeds(heads, match)[::match], return_inverse=True, return_counts=True
-        )
-        met = members[seed] > 1
+        # A segment that shares no string with another needs no sorting.
+        met = meeting(np.frombuffer(b"".join(least), np.uint8), np.cumsum(lengths), match)
         owners = np.repeat(first, lengths)
         if met.any():
             text = np.frombuffer(b"".join(compress(least, met)), np.uint8)
