@@ -8,6 +8,7 @@ from orderproof.functions.parsing import (
     parse_flag,
     parse_whole_number,
     round_half_away,
+    sum_cents,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "parse_flag",
     "parse_whole_number",
     "round_half_away",
+    "sum_cents",
 ]

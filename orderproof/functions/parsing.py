@@ -25,6 +25,9 @@ DATE_TEXT = (
 # suffixes are rejected.
 NUMBER_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
+# Doubles hold every cent up to 2**53 cents; this is a round amount below that.
+LARGEST_EXACT = 9e13
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -83,6 +86,21 @@ def cents(c: Column | str) -> Column:
     return round_half_away(c, 2)
 
 
+def sum_cents(c: Column | str) -> Column:
+    """Sum amounts of whole cents, with one result however rows are partitioned.
+
+    Cents add up as decimals, so no order of addition changes the total. NaN,
+    infinity and amounts too large to hold cents as a double are added as
+    doubles. NULL amounts are left out; only NULLs give NULL.
+    """
+    amount = _col(c)
+    exact = F.abs(amount) < F.lit(LARGEST_EXACT)
+    whole = F.sum(F.when(exact, F.rint(amount * F.lit(100.0)).cast("decimal(18,0)")))
+    rest = F.sum(F.when(~exact, amount))
+    total = whole.cast("double") / F.lit(100.0)
+    return F.when(rest.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + rest)
+
+
 def not_true(predicate: Column) -> Column:
     """True when the predicate is false or NULL (three-valued NOT-TRUE)."""
     return ~F.coalesce(predicate, F.lit(False))

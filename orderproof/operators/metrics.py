@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderproof.functions import cents, round_half_away
+from orderproof.functions import round_half_away, sum_cents
 from orderproof.operators.marts import FLAG_NAMES, READY, REVIEW, issue_summary
 from orderproof.operators.rules import COMPLETED, CRITICAL, WARNING
 
@@ -106,8 +106,8 @@ def revenue_ready_orders(mart_orders: DataFrame) -> DataFrame:
         .groupBy("source_system")
         .agg(
             F.count(F.lit(1)).alias("completed_orders"),
-            cents(F.sum("order_total")).alias("order_total"),
-            cents(F.sum("captured_payment_amount")).alias("captured_payment_amount"),
+            sum_cents("order_total").alias("order_total"),
+            sum_cents("captured_payment_amount").alias("captured_payment_amount"),
         )
         .orderBy(F.col("order_total").desc_nulls_last(), F.col("source_system").asc_nulls_last())
     )
@@ -135,8 +135,8 @@ def category_metrics(mart_order_items: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("orders"),
             F.sum("quantity").cast("bigint").alias("units"),
-            cents(F.sum("net_item_amount")).alias("net_revenue"),
-            cents(F.sum("gross_margin")).alias("gross_margin"),
+            sum_cents("net_item_amount").alias("net_revenue"),
+            sum_cents("gross_margin").alias("gross_margin"),
         )
         .orderBy(F.col("net_revenue").desc_nulls_last(), F.col("category").asc_nulls_last())
     )

@@ -13,7 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderproof.functions import cents, parse_date, parse_double, parse_flag, parse_whole_number
+from orderproof.functions import (
+    cents,
+    parse_date,
+    parse_double,
+    parse_flag,
+    parse_whole_number,
+    sum_cents,
+)
 from orderproof.operators.marts import FLAG_NAMES, READY, REVIEW
 from orderproof.operators.metrics import valid_completed_items
 from orderproof.operators.rules import COMPLETED, payment_gap
@@ -137,8 +144,8 @@ def review_flag_breakdown(mart_orders: DataFrame) -> DataFrame:
 def _margin_sums():
     return [
         F.sum("quantity").cast("bigint").alias("units"),
-        cents(F.sum("net_item_amount")).alias("net_revenue"),
-        cents(F.sum("gross_margin")).alias("gross_margin"),
+        sum_cents("net_item_amount").alias("net_revenue"),
+        sum_cents("gross_margin").alias("gross_margin"),
     ]
 
 
@@ -265,6 +272,6 @@ def daily_quality_trend(mart_orders: DataFrame) -> DataFrame:
             "review_orders"
         ),
         F.when(F.count_if(ready) == 0, F.lit(0.0))
-        .otherwise(cents(F.sum(F.when(ready, F.col("order_total")))))
+        .otherwise(sum_cents(F.when(ready, F.col("order_total"))))
         .alias("ready_revenue"),
     )

@@ -19,6 +19,7 @@ from orderproof.plans.pipeline import PipelineRun
 from orderproof.plans.run import QualityRun
 from orderproof.session import work_dir
 from orderproof.sources.feeds import FEED_COLUMNS, read_approvals, read_feeds, read_table
+from orderproof.sources.store import TableStore
 
 
 def quality_run(spark: SparkSession, data_dir: str) -> QualityRun:
@@ -26,6 +27,10 @@ def quality_run(spark: SparkSession, data_dir: str) -> QualityRun:
     return QualityRun(read_feeds(spark, data_dir))
 
 
+def _replace(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    return TableStore(spark, pipeline.default_root(spark)).replace(name, df)
+
+
 # --- staging --------------------------------------------------------------
 
 
@@ -109,6 +114,11 @@ def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.display_order(quality_run(spark, data_dir).dq_summary)
 
 
+def store_dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule results, stored as the current table in place of the last run's."""
+    return rules.display_order(_replace(spark, "dq_summary", dq_summary(spark, data_dir)))
+
+
 def rule_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_run(spark, data_dir).rule_failing_rows
 
@@ -124,6 +134,16 @@ def mart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_run(spark, data_dir).mart_orders
 
 
+def store_mart_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item mart, stored as the current table in place of the last run's."""
+    return _replace(spark, "mart_order_items", mart_order_items(spark, data_dir))
+
+
+def store_mart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order mart, stored as the current table in place of the last run's."""
+    return _replace(spark, "mart_orders", mart_orders(spark, data_dir))
+
+
 def severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_run(spark, data_dir).severity_summary
 

@@ -166,21 +166,36 @@ class TableStore:
                 versions = self.committed(run_id, layer)
         return {name: self.read_version(path) for name, path in versions.items()}
 
-    def publish(self, tables: dict[str, str]) -> None:
+    def publish(self, tables: dict[str, str], keep_others: bool = False) -> None:
         """Make a finished run's tables the current ones, all at once.
 
         Each publication is a new numbered record, created whole or not at
-        all; the highest number is current. Readers see the tables of one run.
+        all; the highest number is current. Readers see the tables of one run,
+        and with ``keep_others`` also the current tables that ``tables`` lacks.
         """
         while True:
             records = self._records()
             number = int(records[-1].removesuffix(".json")) + 1 if records else 0
             path = f"{self.root}/_current/{number:012d}.json"
+            others = self._read_record(records[-1]) if keep_others and records else {}
             try:
-                return self.files.write_text_once(path, json.dumps(tables))
+                return self.files.write_text_once(path, json.dumps(others | tables))
             except FileExistsError:
                 continue
 
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the current table ``name`` and read it back.
+
+        The other current tables stay. Readers of the table before keep its
+        files.
+        """
+        path = self.write(name, df, f"single-{uuid.uuid4().hex[:12]}")
+        self.publish({name: path}, keep_others=True)
+        return self.read_version(path)
+
+    def _read_record(self, record: str) -> dict[str, str]:
+        return json.loads(self.files.read_text(f"{self.root}/_current/{record}"))
+
     def _records(self) -> list[str]:
         return [n for n in self.files.list_names(f"{self.root}/_current") if n[0].isdigit()]
 
@@ -189,5 +204,4 @@ class TableStore:
         records = self._records()
         if not records:
             raise KeyError(name)
-        record = self.files.read_text(f"{self.root}/_current/{records[-1]}")
-        return self.read_version(json.loads(record)[name])
+        return self.read_version(self._read_record(records[-1])[name])

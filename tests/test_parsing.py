@@ -6,7 +6,14 @@ import math
 
 import pytest
 
-from orderproof.functions import cents, parse_date, parse_double, parse_flag, parse_whole_number
+from orderproof.functions import (
+    cents,
+    parse_date,
+    parse_double,
+    parse_flag,
+    parse_whole_number,
+    sum_cents,
+)
 
 
 def _one(spark, expr, values, dtype="string"):
@@ -71,3 +78,29 @@ def test_impossible_times_and_line_breaks_do_not_parse(spark):
     assert rows.where(parse_date("t").isNotNull() | parse_double("t").isNotNull()).count() == 0
     good = spark.createDataFrame([("2024-01-05 7:30",), ("2024-01-05T23:59:59Z",)], "t string")
     assert good.where(parse_date("t").isNotNull()).count() == 2
+
+
+def test_cent_totals_do_not_depend_on_partitions(spark):
+    # Made-up amounts; a running total in doubles loses cents behind the large ones.
+    rows = [(i % 3, float(x)) for i, x in enumerate([8e13, 0.01, -8e13, 0.07, 0.1, 0.2] * 500)]
+    df = spark.createDataFrame(rows, "k int, amount double")
+    found = {
+        tuple(df.repartition(n).agg(sum_cents("amount")).first()) for n in (1, 3, 7)
+    }
+    assert found == {(190.0,)}
+
+
+@pytest.mark.parametrize(
+    ("amounts", "expected"),
+    [
+        ([None, None], None),
+        ([None, 1.25], 1.25),
+        ([1.0, math.nan], math.nan),
+        ([1.0, math.inf], math.inf),
+        ([1e300, 2.0], 1e300),
+    ],
+)
+def test_cent_totals_of_odd_amounts(spark, amounts, expected):
+    df = spark.createDataFrame([(a,) for a in amounts], "amount double")
+    found = df.agg(sum_cents("amount")).first()[0]
+    assert found == expected or (math.isnan(expected) and math.isnan(found))

@@ -11,6 +11,7 @@ from comparing import assert_same_rows
 from orderproof.plans import pipeline
 from orderproof.sources.extracts import load_csv_feed, read_csv, write_csv
 from orderproof.sources.feeds import MissingFieldError
+from orderproof.sources.store import TableStore
 
 
 def _raw(spark, small_dir):
@@ -185,3 +186,13 @@ def test_contract_reports_an_absent_field(spark, small_dir, tmp_path):
     assert {key(r) for r in found} == {key(r) for r in whole}
     changed = {key(r): r.failed_records for r in found if r not in whole}
     assert set(x[2] for x in changed) == {"list_price"} and 1 in changed.values()
+
+
+def test_one_table_is_replaced_and_the_others_stay(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.replace("first", spark.range(3))
+    before = store.current("first")
+    store.replace("second", spark.range(5))
+    assert store.replace("first", spark.range(2)).count() == 2
+    assert (store.current("first").count(), store.current("second").count()) == (2, 5)
+    assert before.count() == 3
