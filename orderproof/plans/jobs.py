@@ -2,8 +2,8 @@
 
 The folder holds one Parquet table per feed (``raw_orders.parquet`` and so
 on, plus ``owner_approvals.parquet`` for the governed gate). Every job reads
-the whole feeds and returns a lazy DataFrame; the caller decides the action
-(write, count, show).
+the whole feeds and returns a DataFrame. Jobs that store tables run Spark jobs
+first; the others are lazy.
 """
 
 from __future__ import annotations
