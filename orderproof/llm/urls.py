@@ -21,6 +21,13 @@ TURNS = 12
 STORE_EVERY = 4
 #: A host is blocked if more than this part of its score is distrust.
 THRESHOLD = 0.5
+#: Characters of a host name with its port at most.
+LONGEST_HOST = 259
+#: Parents that say nothing about a host, as anyone can have a name under them:
+#: top-level domains and those like co.uk. Parts of IP addresses are no parents.
+SHARED_PARENT = (
+    r"^([^.]*|(ac|co|com|edu|go|gob|gov|gouv|mil|ne|net|or|org)\.[a-z]{2}|[\d.]+)\.?(:\d*)?$"
+)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -48,37 +55,50 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
     return rule, verdict
 
 
-def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Distinct links (source, target) between different hosts of ``hosts``.
+def host_edges(pages: DataFrame) -> DataFrame:
+    """Distinct links (source, target) between different hosts, with or without pages.
 
     Two kinds: hyperlinks in ``html`` that name a host, and the ties between a
-    host and its parent domain, whose pages link to each other by convention.
+    host and its parent domains, whose pages link to each other by convention.
     """
     links = F.regexp_extract_all(
         F.col("html"), F.lit(r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""), F.lit(1)
     )
-    named = pages.select("host", F.explode(F.array_distinct(links)).alias("target")).select(
-        F.col("host").alias("source"), ascii_lower(F.col("target")).alias("target")
+    found = pages.select("host", F.explode_outer(F.array_distinct(links)).alias("target"))
+    named = stored(
+        found.select(
+            F.col("host").alias("source"), F.coalesce(ascii_lower(F.col("target")), "host").alias("target")
+        ).distinct(),
+        "named-hosts",
+    )
+    up = (
+        named.select(F.explode(F.array("source", "target")).alias("host"))
+        .distinct()
+        .where((F.instr("host", ".") > 0) & (F.length("host") <= LONGEST_HOST))
+        .selectExpr("host", "explode(sequence(2, size(split(host, '[.]')))) AS labels")
+        .selectExpr(
+            "substring_index(host, '.', -labels) AS source",
+            "substring_index(host, '.', 1 - labels) AS target",
+        )
+        .where(~F.col("target").rlike(SHARED_PARENT))
     )
-    parent = F.regexp_extract("host", r"^[^.]*\.(.+)$", 1)
-    up = hosts.select(F.col("host").alias("source"), parent.alias("target"))
-    tied = up.union(up.select("target", "source"))
-    known = hosts.select("host")
     return (
-        named.union(tied)
+        named.union(up)
+        .union(up.select("target", "source"))
         .where("source != target and source != '' and target != ''")
         .distinct()
-        .join(known.withColumnRenamed("host", "target"), "target", "left_semi")
-        .join(known.withColumnRenamed("host", "source"), "source", "left_semi")
     )
 
 
 def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank of both signs: columns sign, host, score.
-
-    ``seeds`` has host, trust and distrust. Trust (+) runs along the links;
-    distrust (-) runs against them, to the hosts that link to blocked ones.
-    The two signs are separate nodes of one graph, so one loop does both.
+    """Personalised PageRank of trust and distrust: columns host, bad, all.
+
+    ``seeds`` has host, trust, distrust and neutral, in pages. Trust (+) runs
+    along the links; distrust (-) runs against them, to the hosts that link to
+    blocked ones. The neutral part runs with distrust, so that links to a host
+    with a few blocked pages weigh less than links to a blocked one. ``all`` is
+    what reaches a host, ``bad`` the distrust in it. The two signs are separate
+    nodes of one graph, so one loop does both.
     """
     signed = lambda sign, column: F.concat(F.lit(sign), F.col(column))
     ways = edges.select(signed("+", "source").alias("node"), signed("+", "target").alias("to"))
@@ -93,36 +113,36 @@ def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         ),
         "links",
     )
-    totals = seeds.agg(F.sum("trust"), F.sum("distrust")).first()
-    trust, distrust = (x or 1.0 for x in totals)
     start = seeds.select(
-        signed("+", "host").alias("node"), (F.col("trust") / F.lit(trust)).alias("score")
-    ).union(
-        seeds.select(signed("-", "host"), (F.col("distrust") / F.lit(distrust)).alias("score"))
-    )
-    start = stored(start.where("score > 0"), "seeds")
-    fresh = start.withColumn("score", F.col("score") * F.lit(1 - DAMPING))
+        signed("+", "host").alias("node"), F.lit(0.0).alias("bad"), F.col("trust").alias("all")
+    ).union(seeds.select(signed("-", "host"), "distrust", F.col("distrust") + F.col("neutral")))
+    start = stored(start.where("all > 0"), "seeds")
+    times = lambda factor: [(F.col(c) * factor).alias(c) for c in ("bad", "all")]
+    fresh = start.select("node", *times(F.lit(1 - DAMPING)))
     scores = start
     for turn in range(1, TURNS + 1):
         passed = split_join(ways, scores, "node", hot, "to", "inner").select(
-            F.col("to").alias("node"), (F.col("part") * F.col("score")).alias("score")
+            F.col("to").alias("node"), *times(F.col("part"))
+        )
+        scores = (
+            passed.union(fresh).groupBy("node").agg(F.sum("bad").alias("bad"), F.sum("all").alias("all"))
         )
-        scores = passed.union(fresh).groupBy("node").agg(F.sum("score").alias("score"))
         if turn % STORE_EVERY == 0:
             scores = stored(scores, "scores")
-    return scores.select(
-        F.substring("node", 1, 1).alias("sign"), F.expr("substring(node, 2)").alias("host"), "score"
+    return scores.groupBy(F.expr("substring(node, 2)").alias("host")).agg(
+        F.sum("bad").alias("bad"), F.sum("all").alias("all")
     )
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """A verdict for each row of ``pages`` (page_id, url, html).
 
-    The longest fitting rule decides. Other pages follow their host: hosts
-    with more allowed than other pages are trusted seeds, those with more
-    blocked ones are distrusted seeds, and a host is blocked if distrust makes
-    up more than THRESHOLD of what reaches it. Hosts that neither reaches are
-    allowed, and so are pages without a host. Columns: page_id, host, path,
+    The longest fitting rule decides. Other pages follow their host: allowed
+    pages seed it with trust and blocked ones with distrust, the rest of its
+    pages are neutral, and a host is blocked if distrust makes up more than
+    THRESHOLD of what reaches it. A host without any page that a rule decides
+    seeds nothing and is judged by its links alone. Hosts that nothing reaches
+    are allowed, and so are pages without a host. Columns: page_id, host, path,
     rule, verdict, host_distrust (0 to 1; null if nothing reaches the host).
     """
     host, path = host_and_path(F.col("url"))
@@ -139,20 +159,14 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
         ),
         "hosts",
     )
-    most = lambda column: F.when(F.col(column) * 2 > F.col("pages"), F.col(column)).otherwise(0)
-    seeds = hosts.where("host != ''").select(
+    seeds = hosts.where("host != '' and allowed + blocked > 0").select(
         "host",
-        most("allowed").cast("double").alias("trust"),
-        most("blocked").cast("double").alias("distrust"),
+        F.col("allowed").cast("double").alias("trust"),
+        F.col("blocked").cast("double").alias("distrust"),
+        (F.col("pages") - F.col("allowed") - F.col("blocked")).cast("double").alias("neutral"),
     )
-    scores = (
-        propagate(host_edges(parsed, hosts), seeds)
-        .groupBy("host")
-        .agg(
-            F.sum(F.when(F.col("sign") == "-", F.col("score")).otherwise(0.0)).alias("bad"),
-            F.sum("score").alias("all"),
-        )
-        .select("host", (F.col("bad") / F.col("all")).alias("host_distrust"))
+    scores = propagate(host_edges(parsed), seeds).select(
+        "host", (F.col("bad") / F.col("all")).alias("host_distrust")
     )
     by_host = F.when(F.col("host_distrust") > THRESHOLD, "block").otherwise("allow")
     return split_join(

@@ -325,6 +325,37 @@ def test_distrust_runs_against_links(spark):
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block", 6: "allow"}
 
 
+def test_distrust_passes_hosts_without_pages(spark):
+    """Made-up pages: parent domains and the target of a link have none of their own."""
+    pages = [
+        ("http://a.x.spam.net/fr/", None, "block"),
+        ("http://b.y.spam.net/", '<a href="//nowhere.org/">there</a>', "block"),
+        ("http://farm.org/", '<a href="//new.spam.net/">there</a>', "block"),
+        ("http://other.net/", None, "allow"),
+        ("http://bad.co.uk/fr/", None, "block"),
+        ("http://good.co.uk/", None, "allow"),
+        ("http://10.0.0.1/fr/", None, "block"),
+        ("http://11.0.0.1/", None, "allow"),
+    ]
+    rows = [(i, url, html) for i, (url, html, _) in enumerate(pages)]
+    rules = (("net/fr/", "block"), ("uk/fr/", "block"), ("10.0.0.1/", "block"))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r for r in urls.judge_urls(table, rules).collect()}
+    assert [found[i].verdict for i in range(len(pages))] == [x[2] for x in pages]
+    assert [found[i].host_distrust for i in (3, 5, 7)] == [None] * 3
+
+
+def test_hosts_seed_by_their_share_of_blocked_pages(spark):
+    link = '<a href="http://few.net/">there</a>'
+    paths = {"few.net": ["fr/", "a", "b", "c"], "most.net": ["fr/1", "fr/2", "fr/3", "a"]}
+    rows = [(f"http://{host}/{path}", None) for host, own in paths.items() for path in own]
+    rows.append(("http://reader.org/", link))
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    found = {(r.host, r.rule): r for r in urls.judge_urls(table).collect()}
+    own = {host: (r.verdict, round(r.host_distrust, 9)) for (host, rule), r in found.items() if not rule}
+    assert own == {"few.net": ("allow", 0.25), "most.net": ("block", 0.75), "reader.org": ("allow", 0.25)}
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
