@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Letter trigrams are hashed to so many features.
 FEATURES = 1 << 14
-#: Documents of each language that its model is learned from, about: those with
-#: the smallest hashes. All, if a language has fewer.
+#: Different texts of each language that its model is learned from, about: those
+#: with the smallest hashes. All, if a language has fewer.
 TRAIN_ROWS = 2_000
 SMOOTHING = 0.5
 TURNS = 12
@@ -43,16 +43,19 @@ def trigrams(text: str | None) -> np.ndarray:
 def fit_languages(rows: DataFrame, train_rows: int = TRAIN_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities of each feature, from columns text and lang.
 
-    Learns from about ``train_rows`` documents of each language: a language of
-    n rows gives those in the lowest ``train_rows / n`` of the range of hashes,
-    equal texts once. So no task sorts a language, and only chosen texts move.
-    The table of languages is as long as the model, so it can be broadcast.
+    Learns from about ``train_rows`` different texts of each language: one of n
+    different texts gives those in the lowest ``train_rows / n`` of the range of
+    hashes, however many copies each has. So no task sorts a language, and only
+    chosen texts move. The table of languages is as long as the model, so it can
+    be broadcast.
     """
-    known = rows.where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").agg((F.lit(float(train_rows)) / F.count("*")).alias("part"))
+    known = rows.where("lang is not null and text is not null").select(
+        "lang", "text", F.xxhash64("text").alias("hash")
+    )
+    texts = known.select("lang", "hash").distinct()
+    sizes = texts.groupBy("lang").agg((F.lit(float(train_rows)) / F.count("*")).alias("part"))
     chosen = (
-        known.select("lang", "text", F.xxhash64("text").alias("hash"))
-        .join(F.broadcast(sizes), "lang")
+        known.join(F.broadcast(sizes), "lang")
         .where(F.col("hash") / F.lit(2.0**64) + F.lit(0.5) <= F.col("part"))
         .dropDuplicates(["lang", "hash"])
     )

@@ -226,6 +226,16 @@ def test_languages(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rng = random.Random(4)
+    rows = [(sentence(rng, 20), lang) for lang in ("aa", "bb") for _ in range(40)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    copies = spark.range(50_000).select(F.lit(rows[0][0]).alias("text"), F.lit("aa").alias("lang"))
+    langs, model = language.fit_languages(table.union(copies), train_rows=40)
+    expected_langs, expected = language.fit_languages(table, train_rows=40)
+    assert langs == expected_langs == ["aa", "bb"] and np.array_equal(model, expected)
+
+
 def test_word_ids_equal_those_of_the_whole_text():
     plain = Tokenizer.from_file(TOKENIZER)
     texts = [r[1] or "" for r in documents()] + ["It's ΑΣ e\u0301 <|endoftext|> x\u00a0y don't!?"]
