@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderproof.llm.common import hot_keys, split_join, stored, with_text
 
 #: Times that the most repeated source may run through. Repeating data up to
-#: about four times costs little quality; two keeps the mixed corpus small.
-MAX_REPEATS = 2.0
+#: about four times costs little quality.
+MAX_REPEATS = 4.0
 BLOCK_TOKENS = 4_000_000
 #: Exponents tried in each pass over the table of sources.
 GRID = 16
@@ -143,7 +143,7 @@ def _repeated(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """``rows`` (with doc_id and key) once for each pass that takes them, as epoch."""
     joined = split_join(
         rows,
-        weights.select("key", "passes", "cutoff", "weight", "repeats"),
+        weights.select("key", "passes", "cutoff", "share", "weight", "repeats"),
         "key",
         hot_keys(weights, "key", "documents"),
         "doc_id",
@@ -162,7 +162,8 @@ def mix_sources(
 ) -> DataFrame:
     """The training order: a row for each time that a document is read.
 
-    Columns: doc_id, source, epoch, block, slot, weight, repeats. The order is
+    Columns: doc_id, source, epoch, block, slot, weight, repeats, share (what
+    the source has of the input's tokens, as weight is of the mix). The order is
     cut into blocks of about ``block_tokens`` tokens; each source's passes are
     spread evenly over the blocks, so each block holds the target weights,
     and a block's documents are permuted (slot, from 0). Null sources are a
@@ -181,7 +182,7 @@ def mix_sources(
     return (
         rows.withColumn("block", block)
         .withColumn("slot", F.row_number().over(in_block) - 1)
-        .select("doc_id", "source", "epoch", "block", "slot", "weight", "repeats")
+        .select("doc_id", "source", "epoch", "block", "slot", "weight", "repeats", "share")
     )
 
 

@@ -296,6 +296,15 @@ def test_mixing(docs, clashing):
         assert 0 <= read - w.tokens * w.repeats + 1e-3 <= max(words[i] for i in own)
 
 
+def test_small_sources_repeat_up_to_four_times(spark):
+    rows = [(i, "a b c", "small" if i < 10 else "large") for i in range(170)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_sources(table).toPandas()
+    assert found["source"].value_counts().to_dict() == {"large": 160, "small": 40}
+    small = found[found["source"] == "small"].iloc[0]
+    assert np.allclose([small["share"], small["weight"]], [10 / 170, 40 / 200], atol=1e-4)
+
+
 def test_target_entropy(docs):
     weights = mixing.source_weights(docs, target_entropy=1.2, max_repeats=1e9).toPandas()["weight"]
     assert abs(-(weights * np.log(weights)).sum() - 1.2) < 1e-3
