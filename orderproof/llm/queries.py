@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderproof.llm import (
     digests,
+    divergence,
     language,
     lines,
     mixing,
@@ -17,12 +18,15 @@ from orderproof.llm import (
     shards,
     simhash,
     suffixes,
+    tokens,
     urls,
+    whitening,
 )
 from orderproof.llm.common import hot_keys, split_join, stored
 from orderproof.session import work_dir
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
 
 
@@ -123,3 +127,19 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = language.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the four main axes of all, with unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of each document."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    return tokens.count_tokens(table(spark, folder, "documents"), path)
