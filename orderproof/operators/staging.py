@@ -1,7 +1,8 @@
 """Typed staging: one typed row per delivered row.
 
 Staging is a pure projection. It never drops, trims or deduplicates rows, so
-every later count can be traced back to delivered records. Identifier and
+every later count can be traced back to delivered records. Columns named in
+``kept`` follow the staged ones as delivered. Identifier and
 label text passes through unchanged: 'completed' and 'Completed ' stay
 distinct from 'Completed'.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from orderproof.functions import cents, parse_date, parse_double, parse_flag, parse_whole_number
 
 
-def stage_customers(raw: DataFrame) -> DataFrame:
+def stage_customers(raw: DataFrame, *kept: str) -> DataFrame:
     """Parse creation date and active flag of the customer feed."""
     return raw.select(
         "customer_id",
@@ -23,10 +24,11 @@ def stage_customers(raw: DataFrame) -> DataFrame:
         "region",
         parse_date("created_at").alias("created_at"),
         parse_flag("is_active").alias("is_active"),
+        *kept,
     )
 
 
-def stage_products(raw: DataFrame) -> DataFrame:
+def stage_products(raw: DataFrame, *kept: str) -> DataFrame:
     """Parse cost, list price and active flag of the product catalog."""
     return raw.select(
         "product_id",
@@ -35,10 +37,11 @@ def stage_products(raw: DataFrame) -> DataFrame:
         parse_double("unit_cost").alias("unit_cost"),
         parse_double("list_price").alias("list_price"),
         parse_flag("is_active").alias("is_active"),
+        *kept,
     )
 
 
-def stage_orders(raw: DataFrame) -> DataFrame:
+def stage_orders(raw: DataFrame, *kept: str) -> DataFrame:
     """Parse the order date; other order fields pass through untrimmed."""
     return raw.select(
         "order_id",
@@ -46,6 +49,7 @@ def stage_orders(raw: DataFrame) -> DataFrame:
         "customer_id",
         "order_status",
         "source_system",
+        *kept,
     )
 
 
@@ -58,7 +62,7 @@ def net_item_amount(quantity: F.Column, unit_price: F.Column, discount: F.Column
     return cents(quantity * unit_price * (F.lit(1.0) - discount))
 
 
-def stage_order_items(raw: DataFrame) -> DataFrame:
+def stage_order_items(raw: DataFrame, *kept: str) -> DataFrame:
     """Parse quantity, price and discount and derive the net item amount."""
     price = parse_double("unit_price")
     discount = parse_double("discount_pct")
@@ -70,10 +74,11 @@ def stage_order_items(raw: DataFrame) -> DataFrame:
         price.alias("unit_price"),
         discount.alias("discount_pct"),
         net_item_amount(parse_double("quantity"), price, discount).alias("net_item_amount"),
+        *kept,
     )
 
 
-def stage_payments(raw: DataFrame) -> DataFrame:
+def stage_payments(raw: DataFrame, *kept: str) -> DataFrame:
     """Parse payment date and amount of the payment feed."""
     return raw.select(
         "payment_id",
@@ -82,6 +87,7 @@ def stage_payments(raw: DataFrame) -> DataFrame:
         "payment_method",
         "payment_status",
         parse_double("payment_amount").alias("payment_amount"),
+        *kept,
     )
 
 

@@ -8,18 +8,27 @@ first; the others are lazy.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderproof.operators import contract, profiling, rules, staging
 from orderproof.operators import dedup as dedup_ops
 from orderproof.operators import gate as gate_ops
 from orderproof.operators import totals as totals_ops
-from orderproof.plans import pipeline
+from orderproof.operators.changes import changed_rows
+from orderproof.plans import arrivals, pipeline
 from orderproof.plans.pipeline import PipelineRun
 from orderproof.plans.run import QualityRun
-from orderproof.session import work_dir
-from orderproof.sources.feeds import FEED_COLUMNS, read_approvals, read_feeds, read_table
-from orderproof.sources.store import TableStore
+from orderproof.sources.feeds import (
+    FEED_COLUMNS,
+    Feeds,
+    bind_feed,
+    read_approvals,
+    read_feeds,
+    read_table,
+)
 
 
 def quality_run(spark: SparkSession, data_dir: str) -> QualityRun:
@@ -28,7 +37,7 @@ def quality_run(spark: SparkSession, data_dir: str) -> QualityRun:
 
 
 def _replace(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return TableStore(spark, pipeline.default_root(spark)).replace(name, df)
+    return pipeline.single_tables(spark).replace(name, df)
 
 
 # --- staging --------------------------------------------------------------
@@ -265,31 +274,75 @@ def contract_item_order_reference(spark: SparkSession, data_dir: str) -> DataFra
     return contract.item_order_reference(run.feeds.items, run.orders_u)
 
 
+def _arrivals(
+    spark: SparkSession, data_dir: str
+) -> tuple[dict[str, DataFrame], list[tuple[str, str]]]:
+    """The feeds with their landing columns, and the fields that they lack, which read as NULL."""
+    delivered = _delivered(spark, data_dir)
+    absent = [
+        (name, field)
+        for name, fields in FEED_COLUMNS.items()
+        for field in fields
+        if field not in delivered[name].columns
+    ]
+    feeds = {n: bind_feed(df, n, landing=True, absent_as_null=True) for n, df in delivered.items()}
+    return feeds, absent
+
+
 def contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract suite as a lazy frame (see :func:`contract_summary`).
 
     An absent field fails its own clause; the other clauses read it as NULL.
+    The suite is a history with a single run, so each feed is read twice.
     """
-    run = QualityRun(read_feeds(spark, data_dir, absent_as_null=True))
-    feeds = run.feeds
-    checks = {
-        "unique_key": contract.unique_keys(feeds.products, feeds.payments),
-        "valid_date": contract.valid_dates(feeds.customers, feeds.payments),
-        "valid_boolean": contract.valid_booleans(feeds.customers, feeds.products),
-        "non_negative": contract.non_negative_prices(feeds.products),
-        "accepted_status": contract.accepted_status(feeds.orders),
-        "order_reference": contract.item_order_reference(feeds.items, run.orders_u),
-    }
-    return contract.contract_summary(
-        contract.required_fields(_delivered(spark, data_dir)), checks, run.dq_summary
-    )
+    feeds, absent = _arrivals(spark, data_dir)
+    run = F.lit("2000-01-01").cast("timestamp")
+    once = {name: df.withColumn("received_at", run) for name, df in feeds.items()}
+    day = spark.range(1).select(F.to_date(run).alias("day"))
+    return arrivals.contract_history(once, absent, day).drop("run_day")
 
 
 def contract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the data contract and store it apart from the rule results."""
-    path = f"{work_dir(spark, 'contract')}/contract_summary"
-    contract_checks(spark, data_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _replace(spark, "contract_summary", contract_checks(spark, data_dir))
+
+
+def contract_summary_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract results of every delivery day, kept in one lasting history.
+
+    Each folder of feeds has a history of its own. A day's results replace only
+    those that were stored for the same day.
+    """
+    history = arrivals.contract_history(*_arrivals(spark, data_dir))
+    name = f"contract_history_{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+    return pipeline.single_tables(spark).replace_days(name, history, "run_day")
+
+
+def rule_trend_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of each rule by the day on which the failing rows arrived."""
+    return arrivals.rule_trend(_arrivals(spark, data_dir)[0])
+
+
+PREVIOUS_RUN = "2026-12-01 00:00:00"
+
+
+def orders_restated_since(
+    spark: SparkSession, data_dir: str, previous_run: str = PREVIOUS_RUN
+) -> DataFrame:
+    """Orders that are new or changed since the rows received before ``previous_run`` (UTC)."""
+    feeds = read_feeds(spark, data_dir, landing=True).by_table()
+    known = F.col("received_at") < F.lit(previous_run).cast("timestamp")
+    before = QualityRun(Feeds(*[df.where(known) for df in feeds.values()])).mart_orders
+    now = QualityRun(Feeds(*feeds.values())).mart_orders
+    return changed_rows(before, now, "order_id").select(
+        "order_id",
+        "change",
+        "changed_columns",
+        F.col("before.data_quality_status").alias("status_before"),
+        F.col("now.data_quality_status").alias("status_now"),
+        F.col("before.order_total").alias("total_before"),
+        F.col("now.order_total").alias("total_now"),
+    )
 
 
 # --- profiling and reports ----------------------------------------------------
@@ -301,11 +354,8 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine list of unparseable values, stored as a table and read back."""
-    path = f"{work_dir(spark, 'quarantine')}/unparseable_values"
-    profiling.unparseable_values(read_feeds(spark, data_dir).by_table()).write.mode(
-        "errorifexists"
-    ).parquet(path)
-    return spark.read.parquet(path)
+    found = profiling.unparseable_values(read_feeds(spark, data_dir).by_table())
+    return _replace(spark, "unparseable_values", found)
 
 
 def late_arriving_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,8 +432,7 @@ def run_report_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_ready_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Ready rows apart from Review rows; report rows per area and grain."""
     done = run_pipeline(spark, data_dir)
-    root = work_dir(spark, "publish")
     paths = pipeline.publish_areas(
-        done.tables["mart_orders"], done.tables["mart_order_items"], root
+        done.tables["mart_orders"], done.tables["mart_order_items"], pipeline.single_tables(spark)
     )
     return pipeline.area_counts(spark, paths)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
@@ -64,6 +65,11 @@ def default_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/orderproof/runs"
 
 
+def single_tables(spark: SparkSession) -> TableStore:
+    """The current tables of jobs that store one result, apart from those of whole runs."""
+    return TableStore(spark, f"{shared_dir(spark)}/orderproof/tables")
+
+
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five feeds as delivered, landing columns included."""
     return {
@@ -338,6 +344,9 @@ def publication_run(
 ) -> PipelineRun:
     """Run the whole publication pipeline, write every output and make it current.
 
+    Tables, extracts and the report of a run become the current ones together;
+    ``store.current_path("failed_rules.csv")`` finds the latest extract.
+
     A run that stopped is resumed by the next one over the same input; after a
     finished one, everything is built anew.
     """
@@ -353,7 +362,7 @@ def publication_run(
         store.publish(
             {
                 name: path
-                for layer in LAYER_NAMES
+                for layer in (*LAYER_NAMES, "extracts", "report")
                 for name, path in store.committed(run_id, layer).items()
             }
         )
@@ -367,16 +376,20 @@ def verdict_row(pipeline: PipelineRun) -> DataFrame:
     return pipeline.run.verdict
 
 
-def publish_areas(mart_orders: DataFrame, mart_order_items: DataFrame, root: str) -> dict[str, str]:
+def publish_areas(
+    mart_orders: DataFrame, mart_order_items: DataFrame, store: TableStore
+) -> dict[str, str]:
     """Write Ready and Review rows of both marts to separate areas.
 
     Orders go by their status; items follow their order, and items whose
     order is NULL or unknown go to review. Each grain is written once,
     partitioned by area, so readers of the published area prune the review
-    partition (and vice versa).
+    partition (and vice versa). Both replace the current tables
+    ``published_orders`` and ``published_items`` at once.
     """
-    orders_path = f"{root}/orders"
-    items_path = f"{root}/items"
+    version = uuid.uuid4().hex[:12]
+    orders_path = f"{store.root}/published_orders/{version}"
+    items_path = f"{store.root}/published_items/{version}"
     area = F.when(F.col("data_quality_status") == F.lit(READY), F.lit("ready")).otherwise(
         F.lit("review")
     )
@@ -392,6 +405,9 @@ def publish_areas(mart_orders: DataFrame, mart_order_items: DataFrame, root: str
         F.coalesce(F.col("_order_area"), F.lit("review")).alias("area"),
     )
     items.write.mode("errorifexists").partitionBy("area").parquet(items_path)
+    store.publish(
+        {"published_orders": orders_path, "published_items": items_path}, keep_others=True
+    )
     return {"orders": orders_path, "items": items_path}
 
 

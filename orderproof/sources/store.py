@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class HadoopFiles:
@@ -193,15 +194,43 @@ class TableStore:
         self.publish({name: path}, keep_others=True)
         return self.read_version(path)
 
+    def replace_days(self, name: str, df: DataFrame, day: str) -> DataFrame:
+        """Store the rows of each ``day`` of ``df`` in place of that day's in table ``name``.
+
+        All other days stay as they are. The current record names the version
+        that holds each day, so a version loses days to later ones without
+        being written again. Returns the whole table.
+        """
+        version = f"{self.attempt}-{uuid.uuid4().hex[:12]}"
+        df.withColumn("_version", F.lit(version)).write.parquet(f"{self.root}/{name}/{version}")
+        days = self.read_version(f"{self.root}/{name}/{version}").select(day).distinct().collect()
+        self.publish({f"{name}/{row[0]}": version for row in days}, keep_others=True)
+        held = [
+            (entry.removeprefix(f"{name}/"), version)
+            for entry, version in self._current().items()
+            if entry.startswith(f"{name}/")
+        ]
+        if not held:
+            return self.read_version(f"{self.root}/{name}/{version}").drop("_version")
+        paths = sorted({f"{self.root}/{name}/{version}" for _, version in held})
+        current = self.spark.createDataFrame(held, "_day string, _version string")
+        rows = self.spark.read.parquet(*paths).withColumn("_day", F.col(day).cast("string"))
+        return rows.join(F.broadcast(current), ["_day", "_version"], "left_semi").drop("_day", "_version")
+
+    def _current(self) -> dict[str, str]:
+        records = self._records()
+        return self._read_record(records[-1]) if records else {}
+
     def _read_record(self, record: str) -> dict[str, str]:
         return json.loads(self.files.read_text(f"{self.root}/_current/{record}"))
 
     def _records(self) -> list[str]:
         return [n for n in self.files.list_names(f"{self.root}/_current") if n[0].isdigit()]
 
+    def current_path(self, name: str) -> str:
+        """Where table or file ``name`` of the run published last is."""
+        return self._current()[name]
+
     def current(self, name: str) -> DataFrame:
         """Table ``name`` of the run published last."""
-        records = self._records()
-        if not records:
-            raise KeyError(name)
-        return self.read_version(self._read_record(records[-1])[name])
+        return self.read_version(self.current_path(name))
