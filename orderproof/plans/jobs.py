@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderproof.operators import contract, profiling, rules, staging
+from orderproof.operators import contract, customers, failures, profiling, rules, staging
 from orderproof.operators import dedup as dedup_ops
 from orderproof.operators import gate as gate_ops
 from orderproof.operators import totals as totals_ops
@@ -21,6 +21,7 @@ from orderproof.operators.changes import changed_rows
 from orderproof.plans import arrivals, pipeline
 from orderproof.plans.pipeline import PipelineRun
 from orderproof.plans.run import QualityRun
+from orderproof.session import work_dir
 from orderproof.sources.feeds import (
     FEED_COLUMNS,
     Feeds,
@@ -394,6 +395,49 @@ def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.daily_quality_trend(quality_run(spark, data_dir).mart_orders)
 
 
+def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties that failing order rows share."""
+    feeds = read_feeds(spark, data_dir, landing=True)
+    return failures.failure_hotspots(feeds.orders, quality_run(spark, data_dir).mart_orders)
+
+
+def revenue_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jumps in the daily Ready revenue of each source system."""
+    return failures.revenue_change_points(daily_quality_trend(spark, data_dir))
+
+
+def unaccepted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and source labels that no rule or figure recognises."""
+    return failures.unaccepted_labels(read_feeds(spark, data_dir).by_table())
+
+
+# --- customers over time ----------------------------------------------------------
+
+
+def customer_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its customer as known on the order date."""
+    feeds = read_feeds(spark, data_dir, landing=True)
+    versions = staging.stage_customers(feeds.customers, "received_at")
+    return customers.customer_as_ordered(dedup_orders(spark, data_dir), versions)
+
+
+def customers_active_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordering and returning customers of each month, from stored daily summaries."""
+    summaries = customers.daily_customers(dedup_orders(spark, data_dir))
+    return customers.active_by_month(_replace(spark, "daily_customers", summaries))
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer IDs that probably name the same customer."""
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = work_dir(spark, "identity-groups")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return customers.identity_groups(dedup_customers(spark, data_dir), keep)
+
+
 # --- stored runs and outputs ------------------------------------------------------
 
 
