@@ -198,17 +198,18 @@ def payment_without_order_rows(layers: Layers) -> DataFrame:
     return _rows(rows, "payment_id")
 
 
-def _unpaid_completed(layers: Layers) -> DataFrame:
+def unpaid_completed(layers: Layers) -> DataFrame:
+    """Completed orders without any payment row."""
     paid = layers.payment_summary.select("order_id").where(F.col("order_id").isNotNull())
     return _completed(layers.orders_u).join(paid, "order_id", "left_anti")
 
 
 def completed_order_without_payment_count(layers: Layers) -> DataFrame:
-    return _total(_unpaid_completed(layers))
+    return _total(unpaid_completed(layers))
 
 
 def completed_order_without_payment_rows(layers: Layers) -> DataFrame:
-    return _rows(_unpaid_completed(layers), "order_id")
+    return _rows(unpaid_completed(layers), "order_id")
 
 
 # --- row predicates -------------------------------------------------------

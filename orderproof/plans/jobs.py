@@ -9,11 +9,21 @@ first; the others are lazy.
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderproof.operators import contract, customers, failures, profiling, rules, staging
+from orderproof.operators import (
+    contract,
+    customers,
+    failures,
+    joins,
+    matching,
+    profiling,
+    rules,
+    staging,
+)
 from orderproof.operators import dedup as dedup_ops
 from orderproof.operators import gate as gate_ops
 from orderproof.operators import totals as totals_ops
@@ -411,6 +421,28 @@ def unaccepted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.unaccepted_labels(read_feeds(spark, data_dir).by_table())
 
 
+def _keep(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Store a step of a job for all executors and read it back."""
+    path = work_dir(spark, "steps")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def unmatched_payment_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments without an order beside the unpaid completed orders that they probably belong to."""
+    run = quality_run(spark, data_dir)
+    orphans = rules.unmatched_rows(
+        run.payments, "order_id", run.orders_u, "order_id", "payment_id",
+        joins.no_hot_keys(run.payments, "order_id"),
+    ).select("payment_id", "payment_amount", "payment_date")
+    unpaid = rules.unpaid_completed(run).join(run.order_totals, "order_id")
+    return matching.match_payments(
+        orphans.dropna(),
+        unpaid.select("order_id", "order_total", "order_date").dropna(),
+        partial(_keep, spark),
+    )
+
+
 # --- customers over time ----------------------------------------------------------
 
 
@@ -430,12 +462,7 @@ def customers_active_between(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer IDs that probably name the same customer."""
 
-    def keep(df: DataFrame) -> DataFrame:
-        path = work_dir(spark, "identity-groups")
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    return customers.identity_groups(dedup_customers(spark, data_dir), keep)
+    return customers.identity_groups(dedup_customers(spark, data_dir), partial(_keep, spark))
 
 
 # --- stored runs and outputs ------------------------------------------------------
