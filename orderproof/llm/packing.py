@@ -27,8 +27,12 @@ COHORT = 4096
 ISLANDS = 3
 #: Times that the islands evolve; their best packings migrate in between.
 ROUNDS = 2
-CHILDREN = 8
-POPULATION = 4
+CHILDREN = 40
+POPULATION = 6
+#: The part of the well-filled sequences that a child gets whole, and that of the
+#: emptiest ones whose pieces find other places.
+INJECTED = 0.1
+DISSOLVED = 0.05
 #: Distinct words whose ids a worker remembers.
 REMEMBERED = 500_000
 #: Bytes of text that are tokenized at once, and those of one document.
@@ -156,13 +160,19 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def best_fit(
-    lengths: np.ndarray, bins: np.ndarray, items: np.ndarray, capacity: int
+    lengths: np.ndarray,
+    bins: np.ndarray,
+    items: np.ndarray,
+    capacity: int,
+    priority: np.ndarray | None = None,
 ) -> np.ndarray:
     """``bins`` with each of ``items`` put, longest first, where it leaves the least room.
 
-    ``bins`` holds each piece's bin, -1 for none. Rooms are a bit set, so the
-    tightest bin is found in one step.
+    ``bins`` holds each piece's bin, -1 for none. ``priority`` gives another
+    order, largest first. Rooms are a bit set, so the tightest bin is found in
+    one step.
     """
+    priority = lengths if priority is None else priority
     placed = bins >= 0
     fill = np.bincount(bins[placed], lengths[placed]).astype(np.int64) if placed.any() else []
     rooms: dict[int, list[int]] = {}
@@ -173,7 +183,7 @@ def best_fit(
             rooms.setdefault(room, []).append(at)
             bits |= 1 << room
     out = bins.copy()
-    order = items[np.argsort(-lengths[items], kind="stable")]
+    order = items[np.argsort(-priority[items], kind="stable")]
     for item, length in zip(order.tolist(), lengths[order].tolist(), strict=True):
         fits = bits >> length
         if fits:
@@ -199,16 +209,22 @@ def fitness(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> tuple[int,
 def cross(
     lengths: np.ndarray, one: np.ndarray, other: np.ndarray, rng: np.random.Generator, capacity: int
 ) -> np.ndarray:
-    """A child: some of the fullest bins of ``one``, whole, injected into ``other``.
+    """A child: some well-filled bins of ``one``, whole, injected into ``other``.
 
-    Bins of ``other`` that hold an injected piece dissolve, so that no piece
-    is there twice; their other pieces are displaced and best-fitted anew.
+    Full bins are chosen if there are any, else the fuller half. Bins of
+    ``other`` that hold an injected piece dissolve, so that no piece is there
+    twice, and so do its emptiest ones; their other pieces are displaced and
+    best-fitted anew.
     """
     fill = np.bincount(one, lengths)
-    full = np.flatnonzero(fill >= np.quantile(fill, 0.5))
-    chosen = rng.choice(full, max(1, len(full) // 2), replace=False)
+    full = np.flatnonzero(fill == capacity)
+    if not len(full):
+        full = np.flatnonzero(fill >= np.quantile(fill, 0.5))
+    chosen = rng.choice(full, max(1, int(len(full) * INJECTED)), replace=False)
     injected = np.isin(one, chosen)
-    broken = np.isin(other, np.unique(other[injected]))
+    emptiest = np.argsort(np.bincount(other, lengths), kind="stable")
+    emptiest = emptiest[: max(1, int(len(emptiest) * DISSOLVED))]
+    broken = np.isin(other, np.union1d(other[injected], emptiest))
     child = np.where(broken, -1, other)
     child[injected] = one[injected] + other.max() + 1
     displaced = np.flatnonzero(broken & ~injected)
@@ -222,9 +238,10 @@ def evolve(
 ) -> list[np.ndarray]:
     """Some generations of an island; its packings, best first.
 
-    An empty population starts with best-fit packings, the first of all pieces
-    by length, others around a random half. It ends at the least possible
-    number of bins.
+    An empty population starts with the best fit of all pieces by length, and
+    others in more and more random order: these are worse as a whole, but fill
+    some bins exactly, which children then collect. It ends at the least
+    possible number of bins.
     """
     rng = np.random.default_rng(seed)
     everything, none = np.arange(len(lengths)), np.full(len(lengths), -1)
@@ -233,11 +250,9 @@ def evolve(
     rank = lambda packing: fitness(lengths, packing, capacity)
     packings.sort(key=rank, reverse=True)
     while len(packings) < POPULATION and packings[0].max() + 1 > least:
-        half = rng.permutation(len(lengths))[: len(lengths) // 2]
-        start = best_fit(lengths, none, np.sort(half), capacity)
-        partly = none.copy()
-        partly[half] = start[half] if len(start) == len(lengths) else start
-        packings.append(best_fit(lengths, partly, np.setdiff1d(everything, half), capacity))
+        spread = rng.normal(0, len(packings) / POPULATION, len(lengths))
+        order = lengths * np.exp(spread)
+        packings.append(best_fit(lengths, none, everything, capacity, order))
     for _ in range(CHILDREN):
         packings.sort(key=rank, reverse=True)
         if packings[0].max() + 1 <= least:

@@ -263,17 +263,25 @@ def test_packing(docs, clashing):
         assert found["sequence_id"].nunique() <= least + 1
 
 
-def test_evolution_beats_best_fit():
-    # Best fit of these needs a bin more than the optimum: 7 + 5 + 4 and so on fill 16 exactly.
+@pytest.mark.parametrize("copies", [1, 20])
+def test_evolution_beats_best_fit(copies):
+    # 9 sequences hold one set of these pieces exactly; best fit pairs 510 with 270 and needs 11.
+    lengths = np.repeat([510, 270, 260, 230], np.array([6, 6, 6, 12]) * copies)
+    start = packing.best_fit(lengths, np.full(len(lengths), -1), np.arange(len(lengths)), 1000)
+    assert start.max() + 1 == 11 * copies
+    packings = packing.evolve(lengths, [], 1, 1000)
+    for found in packings:
+        assert np.bincount(found, lengths).max() <= 1000 and len(found) == len(lengths)
+    assert packings[0].max() < start.max()
+    assert packings[0].max() + 1 <= 10 * copies
+
+
+def test_evolution_reaches_the_least_number():
     rng = np.random.default_rng(1)
     cuts = np.sort(rng.choice(np.arange(1, 100), (200, 2)), axis=1)
     lengths = np.concatenate((cuts[:, 0], cuts[:, 1] - cuts[:, 0], 100 - cuts[:, 1]))
     lengths = lengths[lengths > 0]
-    start = packing.best_fit(lengths, np.full(len(lengths), -1), np.arange(len(lengths)), 100)
-    packings = packing.evolve(lengths, [], 1, 100)
-    for found in packings:
-        assert np.bincount(found, lengths).max() <= 100 and len(found) == len(lengths)
-    assert packings[0].max() <= start.max()
+    assert packing.evolve(lengths, [], 1, 100)[0].max() + 1 == 200
 
 
 def test_mixing(docs, clashing):
