@@ -21,7 +21,7 @@ TURNS = 12
 STORE_EVERY = 4
 #: A host is blocked if more than this part of its score is distrust.
 THRESHOLD = 0.5
-#: Characters of a host name with its port at most.
+#: Characters that a host name with its port has at most; longer ones name no host.
 LONGEST_HOST = 259
 #: Parents that say nothing about a host, as anyone can have a name under them:
 #: top-level domains and those like co.uk. Parts of IP addresses are no parents.
@@ -68,13 +68,15 @@ def host_edges(pages: DataFrame) -> DataFrame:
     named = stored(
         found.select(
             F.col("host").alias("source"), F.coalesce(ascii_lower(F.col("target")), "host").alias("target")
-        ).distinct(),
+        )
+        .where(F.greatest(F.length("source"), F.length("target")) <= LONGEST_HOST)
+        .distinct(),
         "named-hosts",
     )
     up = (
         named.select(F.explode(F.array("source", "target")).alias("host"))
         .distinct()
-        .where((F.instr("host", ".") > 0) & (F.length("host") <= LONGEST_HOST))
+        .where(F.instr("host", ".") > 0)
         .selectExpr("host", "explode(sequence(2, size(split(host, '[.]')))) AS labels")
         .selectExpr(
             "substring_index(host, '.', -labels) AS source",
@@ -142,7 +144,8 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     pages are neutral, and a host is blocked if distrust makes up more than
     THRESHOLD of what reaches it. A host without any page that a rule decides
     seeds nothing and is judged by its links alone. Hosts that nothing reaches
-    are allowed, and so are pages without a host. Columns: page_id, host, path,
+    are allowed, and so are pages without a host, or with a name that is longer
+    than any host's. Columns: page_id, host, path,
     rule, verdict, host_distrust (0 to 1; null if nothing reaches the host).
     """
     host, path = host_and_path(F.col("url"))
@@ -159,7 +162,8 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
         ),
         "hosts",
     )
-    seeds = hosts.where("host != '' and allowed + blocked > 0").select(
+    real = (F.col("host") != "") & (F.length("host") <= LONGEST_HOST)
+    seeds = hosts.where(real & (F.col("allowed") + F.col("blocked") > 0)).select(
         "host",
         F.col("allowed").cast("double").alias("trust"),
         F.col("blocked").cast("double").alias("distrust"),
