@@ -158,14 +158,31 @@ def test_shards(docs):
     assert all(sorted(r.slot for r in own) == list(range(len(own))) for own in by_shard.values())
 
 
-def test_schedule_is_balanced():
-    rng = random.Random(3)
-    sizes = [(i, rng.randrange(1, 1000)) for i in range(2000)]
-    placed = shards.schedule(sizes, 7)
-    loads = Counter()
-    for unit, size in sizes:
-        loads[placed[unit]] += size
-    assert max(loads.values()) - min(loads.values()) <= 3
+@pytest.mark.parametrize("most", [3, 400])
+def test_schedule_puts_each_group_on_the_least_loaded_shard(most):
+    rng = random.Random(most)
+    classes = [(size, rng.randrange(1, most)) for size in rng.sample(range(1, 1000), 60)] + [(50_000, 1)]
+    loads, expected = [0] * 7, {}
+    for size, groups in sorted(classes, reverse=True):
+        counts = expected[size] = [0] * 7
+        for _ in range(groups):
+            shard = loads.index(min(loads))
+            loads[shard] += size
+            counts[shard] += 1
+    assert shards.schedule(classes, 7) == expected
+    assert shards.schedule([(3, 10**12)], 7)[3] == [10**12 // 7 + (at < 10**12 % 7) for at in range(7)]
+
+
+def test_shards_follow_the_schedule(docs, monkeypatch):
+    monkeypatch.setattr(shards, "ROWS_PER_PART", 5)
+    totals = Counter()
+    for row in documents():
+        totals[row[1] or ""] += len((row[1] or "").encode()) + 16
+    placed = shards.schedule(list(Counter(totals.values()).items()), 4)
+    found = Counter()
+    for row in shards.shard_documents(docs, 4).collect():
+        found[row.shard] += row["size"]
+    assert found == {s: sum(size * counts[s] for size, counts in placed.items()) for s in range(4)}
 
 
 def plain_counts(text: str | None) -> tuple:
