@@ -4,7 +4,8 @@ Two questions have one set of daily figures: what did a check count after
 each day's delivery, and when did the failures of today's tables come in.
 Every feed is read twice: once for all checks of single rows, once for its
 keys. Keys are reduced to one row per key and day before they are compared, so
-a hot key, or the NULL key, is at most as long as the history has days.
+a hot key, or the NULL key, is at most as long as the history has days. The same
+figures by source system instead of day name the owners of failures.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from orderproof.functions import not_true, parse_date, parse_double, parse_flag, parse_whole_number
 from orderproof.operators import dedup, rules, staging
 from orderproof.operators.contract import ACCEPTED_STATUSES
-from orderproof.operators.joins import salted_join
+from orderproof.operators.joins import no_hot_keys, salted_join
 from orderproof.plans.run import QualityRun
 from orderproof.sources.feeds import FEED_COLUMNS, Feeds
 
@@ -71,11 +72,11 @@ def row_checks() -> dict[str, dict[tuple[str, str], Column]]:
     return checks
 
 
-def rows_by_day(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Rows that fail each check by themselves, for every day on which their feed arrived."""
+def rows_by_part(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Rows that fail each check by themselves, for every ``part`` of their feed."""
     frames = []
     for feed, checks in row_checks().items():
-        counts = feeds[feed].groupBy(F.to_date("received_at").alias("day")).agg(
+        counts = feeds[feed].groupBy("part").agg(
             *[F.count_if(check).alias(f"n{at}") for at, check in enumerate(checks.values())]
         )
         labelled = [
@@ -87,12 +88,12 @@ def rows_by_day(feeds: dict[str, DataFrame]) -> DataFrame:
             )
             for at, (clause, column) in enumerate(checks)
         ]
-        frames.append(counts.select("day", F.inline(F.array(*labelled))))
+        frames.append(counts.select("part", F.inline(F.array(*labelled))))
     return reduce(DataFrame.unionByName, frames)
 
 
-def keys_by_day(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Rows of each key in each role and day, and the day its own feed first had it.
+def keys_by_part(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each key in each role and part, and the part in which its own feed first had it.
 
     For orders also the rows with date text and those without a date.
     """
@@ -115,21 +116,23 @@ def keys_by_day(feeds: dict[str, DataFrame]) -> DataFrame:
         ]
         frames.append(
             feeds[feed].select(
-                F.to_date("received_at").alias("day"), dated.alias("dated"), undated.alias("undated"),
+                "part", dated.alias("dated"), undated.alias("undated"),
                 F.inline(F.array(*roles)),
             )
         )
     counts = (
         reduce(DataFrame.unionByName, frames)
-        .groupBy("owner", "key", "role", "table_name", "column_name", "day")
+        .groupBy("owner", "key", "role", "table_name", "column_name", "part")
         .agg(F.count("*").alias("n"), F.sum("dated").alias("dated"), F.sum("undated").alias("undated"))
     )
-    own_day = F.when(F.col("role") == OWN, F.col("day"))
-    return counts.withColumn("known_from", F.min(own_day).over(Window.partitionBy("owner", "key")))
+    own = F.when(F.col("role") == OWN, F.col("part"))
+    is_known = F.max(F.col("role") == OWN)
+    return counts.withColumn("known", is_known.over(Window.partitionBy("owner", "key"))).withColumn(
+        "known_from", F.min(own).over(Window.partitionBy("owner", "key")))
 
 
 def _so_far(column: str) -> Column:
-    window = Window.partitionBy("owner", "key", "role", "table_name", "column_name").orderBy("day")
+    window = Window.partitionBy("owner", "key", "role", "table_name", "column_name").orderBy("part")
     return F.sum(column).over(window)
 
 
@@ -137,7 +140,7 @@ def _second_rows(keys: DataFrame) -> DataFrame:
     """One failure for each repeated key, on the day of its second row."""
     total = keys.where(F.col("role") == OWN).withColumn("total", _so_far("n"))
     return total.where((F.col("total") > 1) & (F.col("total") - F.col("n") < 2)).select(
-        F.lit("unique_key").alias("clause"), "table_name", "column_name", "day",
+        F.lit("unique_key").alias("clause"), "table_name", "column_name", "part",
         F.lit(1).cast("long").alias("failed"),
     )
 
@@ -145,7 +148,66 @@ def _second_rows(keys: DataFrame) -> DataFrame:
 def _dates(keys: DataFrame, failed: Column) -> DataFrame:
     return keys.where((F.col("owner") == "order") & (F.col("role") == OWN)).select(
         F.lit("valid_date").alias("clause"), "table_name", F.lit("order_date").alias("column_name"),
-        "day", failed.alias("failed"),
+        "part", failed.alias("failed"),
+    )
+
+
+def by_day(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The feeds with the day of arrival as ``part``."""
+    return {name: df.withColumn("part", F.to_date("received_at")) for name, df in feeds.items()}
+
+
+def is_missing() -> Column:
+    """Whether a reference names nothing that any delivery has."""
+    return F.col("key").isNull() | ~F.col("known")
+
+
+def _final_units(keys: DataFrame) -> list[DataFrame]:
+    """Failing order dates and references of the whole tables, by the part of the failing row."""
+    all_dated = F.sum("dated").over(Window.partitionBy("owner", "key", "role"))
+    pairs = F.when(F.col("key").isNull(), F.col("dated")).otherwise(all_dated * F.col("undated"))
+    references = keys.where((F.col("role") != OWN) & is_missing()).select(
+        F.col("role").alias("clause"), "table_name", "column_name", "part", F.col("n").alias("failed")
+    )
+    return [_dates(keys, pairs), references]
+
+
+def contract_by_source(
+    feeds: dict[str, DataFrame], absent: Iterable[tuple[str, str]] = ()
+) -> DataFrame:
+    """The failures of each contract clause by source system, where there are any.
+
+    An order row belongs to its own source system, an item or payment row to
+    that of its deduplicated order. A repeated key counts for the first source
+    system among its rows. Customers, products and absent fields have none.
+    """
+    orders = dedup.dedup_orders(staging.stage_orders(feeds["raw_orders"]))
+    sources = orders.where("order_id is not null").select("order_id", F.col("source_system").alias("part"))
+    none = F.lit(None).cast("string")
+    parted = {name: feeds[name].withColumn("part", none) for name in ("raw_customers", "raw_products")}
+    parted["raw_orders"] = feeds["raw_orders"].withColumn("part", F.col("source_system"))
+    for name, own in (("raw_order_items", "order_item_id"), ("raw_payments", "payment_id")):
+        hot = no_hot_keys(feeds[name], "order_id")
+        parted[name] = salted_join(feeds[name], sources, "order_id", own, hot=hot)
+    keys = keys_by_part(parted)
+    repeated = (
+        keys.where(F.col("role") == OWN)
+        .groupBy("owner", "key", "table_name", "column_name")
+        .agg(F.sum("n").alias("n"), F.min("part").alias("part"))
+        .where("n > 1")
+        .select(F.lit("unique_key").alias("clause"), *LABEL[1:], "part", F.lit(1).cast("long").alias("failed"))
+    )
+    found = reduce(DataFrame.unionByName, [rows_by_part(parted), repeated, *_final_units(keys)])
+    for table, column in sorted(absent):
+        here = (F.col("clause") == "required_field") & (F.col("table_name") == table)
+        label = [F.lit(v).alias(n) for n, v in zip(LABEL, ("required_field", table, column), strict=True)]
+        one = found.sparkSession.range(1).select(*label, none.alias("part"), F.lit(1).cast("long").alias("failed"))
+        found = found.where(~(here & (F.col("column_name") == column))).unionByName(one)
+    return (
+        found.groupBy(*LABEL, F.col("part").alias("source_system"))
+        .agg(F.sum("failed").alias("failed_records"))
+        .where("failed_records > 0")
+        .select(*LABEL, "source_system", F.lit(rules.CRITICAL).alias("severity"), "failed_records")
     )
 
 
@@ -165,30 +227,34 @@ def contract_history(
     as one failure. Columns: run_day, clause, table_name,
     column_name, severity, failed_records.
     """
-    keys = keys_by_day(feeds)
+    feeds = by_day(feeds)
+    keys = keys_by_part(feeds)
     pairs_so_far = _so_far("dated") * _so_far("undated")
     pairs_before = (_so_far("dated") - F.col("dated")) * (_so_far("undated") - F.col("undated"))
     pairs = F.when(F.col("key").isNull(), F.col("dated")).otherwise(pairs_so_far - pairs_before)
-    known = F.col("key").isNotNull() & F.col("known_from").isNotNull()
-    changes = F.when(~known, F.array(F.struct("day", F.col("n").alias("failed")))).when(
-        F.col("day") < F.col("known_from"),
+    changes = F.when(is_missing(), F.array(F.struct("part", F.col("n").alias("failed")))).when(
+        F.col("part") < F.col("known_from"),
         F.array(
-            F.struct("day", F.col("n").alias("failed")),
-            F.struct(F.col("known_from").alias("day"), (-F.col("n")).alias("failed")),
+            F.struct("part", F.col("n").alias("failed")),
+            F.struct(F.col("known_from").alias("part"), (-F.col("n")).alias("failed")),
         ),
     )
     references = keys.where(F.col("role") != OWN).select(
         F.col("role").alias("clause"), "table_name", "column_name", F.inline(changes)
     )
-    rows = rows_by_day(feeds)
+    rows = rows_by_part(feeds)
     parts = [rows, _second_rows(keys), _dates(keys, pairs), references]
-    per_day = reduce(DataFrame.unionByName, parts).groupBy(*LABEL, "day").agg(F.sum("failed").alias("failed"))
+    per_day = (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy(*LABEL, F.col("part").alias("day"))
+        .agg(F.sum("failed").alias("failed"))
+    )
     # Every clause gets every day: a row of zeros for each day of any feed.
     labels = [(clause, feed, column) for feed, checks in row_checks().items() for clause, column in checks]
     labels += [("unique_key" if role == OWN else role, feed, column) for feed, column, _, role in KEYS]
     labels.append(("valid_date", "raw_orders", "order_date"))
     struct = lambda label: F.struct(*[F.lit(v).alias(name) for name, v in zip(LABEL, label, strict=True)])
-    runs = rows.select("day").distinct() if days is None else days
+    runs = rows.select(F.col("part").alias("day")).distinct() if days is None else days
     runs = runs.select("day", F.inline(F.array(*map(struct, labels))))
     window = Window.partitionBy(*LABEL).orderBy("day")
     total = F.sum(F.coalesce("failed", F.lit(0))).over(window).cast("long")
@@ -283,14 +349,8 @@ def rule_trend(feeds: dict[str, DataFrame]) -> DataFrame:
     that of the row without a date. Every day on which any feed received a row
     has every rule. Columns: arrival_day, rule_name, severity, failed_records.
     """
-    keys = keys_by_day(feeds)
-    all_dated = F.sum("dated").over(Window.partitionBy("owner", "key", "role"))
-    pairs = F.when(F.col("key").isNull(), F.col("dated")).otherwise(all_dated * F.col("undated"))
-    missing = (F.col("role") != OWN) & (F.col("key").isNull() | F.col("known_from").isNull())
-    references = keys.where(missing).select(
-        F.col("role").alias("clause"), "table_name", "column_name", "day", F.col("n").alias("failed")
-    )
-    rows = rows_by_day(feeds)
+    parted = by_day(feeds)
+    keys, rows = keys_by_part(parted), rows_by_part(parted)
     name = reduce(
         lambda found, item: found.when(
             reduce(Column.__and__, [F.col(c) == v for c, v in zip(LABEL, item[0], strict=True)]),
@@ -299,12 +359,12 @@ def rule_trend(feeds: dict[str, DataFrame]) -> DataFrame:
         RULE_OF.items(),
         F.when(F.lit(False), F.lit("")),
     )
-    coded = reduce(DataFrame.unionByName, [rows, _second_rows(keys), _dates(keys, pairs), references])
-    units = coded.select(name.alias("rule_name"), "day", "failed").where("rule_name is not null")
+    coded = reduce(DataFrame.unionByName, [rows, _second_rows(keys), *_final_units(keys)])
+    units = coded.select(name.alias("rule_name"), F.col("part").alias("day"), "failed").where("rule_name is not null")
     suite = F.array(
         *[F.struct(F.lit(r.name).alias("rule_name"), F.lit(r.severity).alias("severity")) for r in rules.RULES]
     )
-    days = rows.select("day").distinct().select("day", F.inline(suite))
+    days = rows.select(F.col("part").alias("day")).distinct().select("day", F.inline(suite))
     found = units.unionByName(_order_rules_by_day(feeds)).groupBy("rule_name", "day").agg(
         F.sum("failed").alias("failed")
     )

@@ -28,7 +28,7 @@ from orderproof.operators import dedup as dedup_ops
 from orderproof.operators import gate as gate_ops
 from orderproof.operators import totals as totals_ops
 from orderproof.operators.changes import changed_rows
-from orderproof.plans import arrivals, pipeline
+from orderproof.plans import admission, arrivals, pipeline
 from orderproof.plans.pipeline import PipelineRun
 from orderproof.plans.run import QualityRun
 from orderproof.session import work_dir
@@ -329,6 +329,11 @@ def contract_summary_stored_history(spark: SparkSession, data_dir: str) -> DataF
     return pipeline.single_tables(spark).replace_days(name, history, "run_day")
 
 
+def contract_summary_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract's failures by source system, to address the owners of each."""
+    return arrivals.contract_by_source(*_arrivals(spark, data_dir))
+
+
 def rule_trend_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each rule by the day on which the failing rows arrived."""
     return arrivals.rule_trend(_arrivals(spark, data_dir)[0])
@@ -478,6 +483,12 @@ def publication_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_pipeline(spark, data_dir).run.verdict
 
 
+def delivery_admission_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back bad files whole, publish from the others, and return the verdict on each file."""
+    raw = pipeline.read_raw_tables(spark, data_dir)
+    return admission.admission_run(spark, raw, work_dir(spark, "admission"))[0]
+
+
 def layered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every stored layer and report each stored table's row count."""
     return run_pipeline(spark, data_dir).layer_counts()

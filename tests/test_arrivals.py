@@ -123,6 +123,18 @@ def test_rule_trend_names_the_day_of_the_failing_row(spark, folder):
     ]
 
 
+def test_contract_by_source_adds_up_and_names_the_owner(spark, folder, odd_dir):
+    label = ["clause", "table_name", "column_name", "severity"]
+    for source in (folder, odd_dir):
+        totals = jobs.contract_summary_by_source(spark, source).groupBy(*label).agg(F.sum("failed_records"))
+        expected = jobs.contract_checks(spark, source).where("failed_records > 0").collect()
+        assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, expected))
+    found = {tuple(row)[:4] for row in jobs.contract_summary_by_source(spark, folder).collect()}
+    assert ("positive_quantity", "raw_order_items", "quantity", "web") in found
+    assert ("order_reference", "raw_payments", "order_id", None) in found
+    assert ("unique_key", "raw_customers", "customer_id", None) in found
+
+
 def test_restated_orders(spark, folder):
     found = jobs.orders_restated_since(spark, folder, "2026-01-04 00:00:00").collect()
     rows = {row.order_id: row.asDict() for row in found}

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from orderproof.functions import parse_date, parse_double, parse_whole_number
 
 NUMBER = re.compile(r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?")
-DATE = re.compile(r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?"
+DATE = re.compile(r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?"
                   r"(?:Z|[+-]\d{2}(?::?\d{2})?)?)?")
 
 
