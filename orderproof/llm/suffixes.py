@@ -10,6 +10,11 @@ Three exchanges between blocks of documents and buckets of passages:
 
 A string's seed is the smallest hash in it, so equal strings have equal seeds
 and meet in one bucket, and segments whose seed is nowhere else need no sorting.
+
+Where many documents share a passage, each brings other text before and after
+it, so the seeds at its edges have ever more segments as the corpus grows. The
+strings of such hot seeds go their own ways: each is a segment by itself, with a
+hash of the whole string for a seed. Blocks name these first, as in step 1.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ SEED_BYTES = 16
 MAX_STARTS = 50
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
+#: Different segments of one seed that a bucket takes; they have up to 4 MB.
+SEED_SEGMENTS = 40_000
 #: Text of the blocks that one task reads, and how many such tasks there are at most.
 PART_BYTES = 32 << 20
 MAX_PARTS = 100_000
@@ -85,15 +92,20 @@ def unpacked(text: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(text), np.uint8)
 
 
-def _seeds(text: np.ndarray, match: int, size: int = SEED_BYTES) -> np.ndarray:
-    """The smallest hash of ``size`` bytes, a power of two, in the string from each position."""
+def _hashes(text: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` bytes, a power of two, from each position (of the last axis)."""
     hashes, power, width = text.astype(np.uint64) + np.uint64(1), 0x100000001B3, 1
     while width < size:
-        hashes = hashes[:-width] * np.uint64(power) + hashes[width:]
+        hashes = hashes[..., :-width] * np.uint64(power) + hashes[..., width:]
         power, width = power * power % 2**64, 2 * width
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
-    hashes ^= hashes >> np.uint64(32)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def _seeds(text: np.ndarray, match: int, size: int = SEED_BYTES) -> np.ndarray:
+    """The smallest hash of ``size`` bytes, a power of two, in the string from each position."""
+    hashes = _hashes(text, size)
     wanted, width = match - size + 1, 1
     while 2 * width <= wanted:
         hashes = np.minimum(hashes[:-width], hashes[width:])
@@ -138,6 +150,35 @@ def _keys(seeds: np.ndarray, buckets: int) -> np.ndarray:
     return (seeds % n << np.uint64(32)) | (seeds // n & np.uint64(0xFFFFFFFF))
 
 
+def _single_strings(
+    text: np.ndarray, first: np.ndarray, count: np.ndarray, match: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every string start in the given segments, and a hash of its whole string."""
+    starts = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    size = 1 << (match.bit_length() - 1)
+    hashes = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(starts), PIECE // match):
+        own = slice(at, at + PIECE // match)
+        parts = _hashes(text[np.add.outer(starts[own], np.arange(match))], size)
+        hashes[own] = parts[:, 0] * np.uint64(0x9E3779B97F4A7C15) ^ parts[:, -1]
+    return starts, hashes
+
+
+def _answered(answers: list | None, kind: str) -> np.ndarray:
+    """The keys of one kind in the buckets' answers to a block."""
+    found = [
+        np.frombuffer(x["keys"], np.uint32).astype(np.uint64) | np.uint64(x["bucket"] << 32)
+        for x in (answers if answers is not None else [])
+        if x["kind"] == kind
+    ]
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    return ordered[1:][ordered[1:] == ordered[:-1]]
+
+
 def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """The smallest of values[low : high + 1] for each pair, from tables of doubling width."""
     out = np.zeros(len(low), values.dtype)
@@ -262,36 +303,98 @@ def first_owners(
     return out
 
 
-def _shared_keys(blocks: DataFrame, buckets: int, match: int) -> DataFrame:
-    """For each block, its keys that other blocks have too, by bucket."""
+def _exchange(named: DataFrame, kind: str) -> DataFrame:
+    """For each block, those of its keys that other blocks have too, by bucket.
+
+    ``named`` has the different keys of each block and how many different
+    segments each key has there. Keys with over SEED_SEGMENTS are of kind hot.
+    """
+
+    def answered(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = [np.frombuffer(x, np.uint32) for x in rows["keys"]]
+        numbers = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["numbers"]])
+        keys, at, blocks = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        hot = np.bincount(at, numbers) > SEED_SEGMENTS
+        frames = []
+        for name, chosen in ((kind, ~hot), ("hot", hot)) if kind == "seed" else ((kind, True),):
+            twice = keys[(blocks > 1) & chosen]
+            own = [p[np.isin(p, twice, assume_unique=True)].tobytes() for p in parts]
+            frames.append(rows[["bucket", "block"]].assign(kind=name, keys=own))
+        found = pd.concat(frames)
+        return found[found["keys"].str.len() > 0]
+
+    return named.groupBy("bucket").applyInPandas(
+        answered, "bucket long, block long, kind string, keys binary"
+    )
+
+
+def _by_bucket(block: int, keys: np.ndarray) -> pd.DataFrame:
+    """A row for each bucket with the different ``keys`` of a block, and how often each is there."""
+    keys, numbers = np.unique(keys, return_counts=True)
+    own, first = np.unique(keys >> np.uint64(32), return_index=True)
+    split = lambda x: [p.tobytes() for p in np.split(x.astype(np.uint32), first[1:])] if len(keys) else []
+    return pd.DataFrame(
+        {"bucket": own.astype(np.int64), "block": block, "keys": split(keys), "numbers": split(numbers)}
+    )
+
+
+NAMED = "bucket long, block long, keys binary, numbers binary"
+
+
+def _shared_seeds(blocks: DataFrame, buckets: int, match: int) -> DataFrame:
+    """For each block, its seeds that other blocks have too, hot ones apart."""
 
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                found = segments(unpacked(row.text), np.cumsum(row.sizes), match)
-                keys = np.unique(_keys(found[2], buckets))
-                own, first = np.unique(keys >> np.uint64(32), return_index=True)
-                parts = np.split(keys.astype(np.uint32), first[1:]) if len(keys) else []
-                yield pd.DataFrame(
-                    {"bucket": own.astype(np.int64), "block": row.block, "keys": [p.tobytes() for p in parts]}
-                )
+                text = unpacked(row.text)
+                first, count, seeds = segments(text, np.cumsum(row.sizes), match)
+                keys = _keys(seeds, buckets)
+                again = np.isin(keys, _repeated(keys))
+                raw, ends = text.tobytes(), first + count + match - 1
+                different = {
+                    (key, raw[a:b])
+                    for key, a, b in zip(
+                        keys[again].tolist(), first[again].tolist(), ends[again].tolist(), strict=True
+                    )
+                }
+                more = np.array([key for key, _ in different], np.uint64)
+                yield _by_bucket(row.block, np.concatenate((keys[~again], more)))
 
-    def answered(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(x, np.uint32) for x in rows["keys"]]
-        keys = np.sort(np.concatenate(parts))
-        twice = np.unique(keys[1:][keys[1:] == keys[:-1]])
-        rows["keys"] = [p[np.isin(p, twice, assume_unique=True)].tobytes() for p in parts]
-        return rows[rows["keys"].str.len() > 0]
+    return _exchange(blocks.select("block", "sizes", "text").mapInPandas(named, NAMED), "seed")
 
-    schema = "bucket long, block long, keys binary"
-    asked = blocks.select("block", "sizes", "text").mapInPandas(named, schema)
-    return asked.groupBy("bucket").applyInPandas(answered, schema)
+
+def _answers(shared: DataFrame, parts: int) -> DataFrame:
+    """The answers to each block in one row, in partitions like those of the stored blocks."""
+    return (
+        shared.repartition(parts, "block")
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("bucket", "kind", "keys")).alias("answers"))
+    )
+
+
+def _shared_strings(
+    blocks: DataFrame, shared: DataFrame, buckets: int, parts: int, match: int
+) -> DataFrame:
+    """For each block, its strings with hot seeds that other blocks have too."""
+
+    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                text = unpacked(row.text)
+                first, count, seeds = segments(text, np.cumsum(row.sizes), match)
+                hot = np.isin(_keys(seeds, buckets), _answered(row.answers, "hot"))
+                hashes = _single_strings(text, first[hot], count[hot], match)[1]
+                yield _by_bucket(row.block, _keys(hashes, buckets))
+
+    asked = blocks.join(_answers(shared.where("kind = 'hot'"), parts), "block")
+    return _exchange(asked.mapInPandas(named, NAMED), "string")
 
 
 def _shared_segments(
     blocks: DataFrame, shared: DataFrame, buckets: int, parts: int, match: int
 ) -> DataFrame:
-    """Segments with shared keys: one row for each bucket, and one (bucket -1) that says where.
+    """Segments with shared seeds: one row for each bucket, and one (bucket -1) that says where.
 
     A block sends equal segments once, with the smallest doc_id that has them;
     their text is compressed.
@@ -304,15 +407,17 @@ def _shared_segments(
                 text, ends = unpacked(row.text), np.cumsum(row.sizes)
                 first, count, seeds = segments(text, ends, match)
                 keys = _keys(seeds, buckets)
-                known = [
-                    np.frombuffer(x["keys"], np.uint32).astype(np.uint64)
-                    | np.uint64(x["bucket"] << 32)
-                    for x in (row.answers if row.answers is not None else [])
-                ]
-                ordered = np.sort(keys)
-                known.append(ordered[1:][ordered[1:] == ordered[:-1]])
-                own = np.isin(keys, np.concatenate(known))
-                first, count, bucket = first[own], count[own], (keys[own] >> np.uint64(32)).astype(np.int64)
+                hot = np.isin(keys, _answered(row.answers, "hot"))
+                starts, hashes = _single_strings(text, first[hot], count[hot], match)
+                strings = _keys(hashes, buckets)
+                known = np.concatenate((_answered(row.answers, "seed"), _repeated(keys)))
+                own = np.isin(keys, known) & ~hot
+                known = np.concatenate((_answered(row.answers, "string"), _repeated(strings)))
+                single = np.isin(strings, known)
+                first = np.concatenate((first[own], starts[single]))
+                count = np.concatenate((count[own], np.ones(np.count_nonzero(single), count.dtype)))
+                bucket = np.concatenate((keys[own], strings[single])) >> np.uint64(32)
+                bucket = bucket.astype(np.int64)
                 if not len(first):
                     continue
                 ids = np.asarray(row.doc_ids)[np.searchsorted(ends, first, side="right")]
@@ -344,12 +449,7 @@ def _shared_segments(
                     )
                 yield pd.DataFrame(sent, columns=["bucket", "block", "sizes", "text", "ids"])
 
-    answers = (
-        shared.repartition(parts, "block")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("bucket", "keys")).alias("answers"))
-    )
-    return blocks.join(answers, "block", "left").mapInPandas(
+    return blocks.join(_answers(shared, parts), "block", "left").mapInPandas(
         chosen, "bucket long, block long, sizes binary, text binary, ids binary"
     )
 
@@ -406,7 +506,9 @@ def drop_repeated_passages(docs: DataFrame, match: int = MATCH_BYTES) -> DataFra
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets, parts = -(-total // BUCKET_BYTES), min(-(-total // PART_BYTES), MAX_PARTS)
     blocks = make_blocks(docs, parts)
-    shared = stored(_shared_keys(blocks, buckets, match), "seeds")
+    shared = stored(_shared_seeds(blocks, buckets, match), "seeds")
+    strings = stored(_shared_strings(blocks, shared, buckets, parts, match), "strings")
+    shared = shared.unionByName(strings)
     sent = stored(_shared_segments(blocks, shared, buckets, parts, match), "segments")
     bits = _earlier_strings(sent, match)
     places = sent.where("bucket = -1").select("block", F.col("sizes").alias("places"))

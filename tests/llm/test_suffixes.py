@@ -48,8 +48,12 @@ def test_suffixes_are_sorted(seed):
         assert n == common
 
 
-@pytest.mark.parametrize(("match", "block", "bucket"), [(50, 4000, 9000), (20, 1500, 2000), (50, 1 << 22, 1 << 23)])
-def test_removed_bytes(spark, monkeypatch, match, block, bucket):
+@pytest.mark.parametrize(
+    ("match", "block", "bucket", "segments"),
+    [(50, 4000, 9000, 40_000), (50, 4000, 9000, 5), (20, 1500, 2000, 3), (50, 1 << 22, 1 << 23, 40_000)],
+)
+def test_removed_bytes(spark, monkeypatch, match, block, bucket, segments):
+    monkeypatch.setattr(suffixes, "SEED_SEGMENTS", segments)
     monkeypatch.setattr(suffixes, "BLOCK_BYTES", block)
     monkeypatch.setattr(suffixes, "BUCKET_BYTES", bucket)
     rows = documents()
@@ -67,5 +71,27 @@ def test_removed_bytes(spark, monkeypatch, match, block, bucket):
     assert any(n for _, n, _ in got.values())
 
 
+def test_passage_in_every_document_fills_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(suffixes, "BUCKET_BYTES", 4000)
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(60))
+    passage = word() * 2
+    rows = [(i, word() + passage + word(), None, None, None) for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    blocks = suffixes.make_blocks(docs, 4)
+
+    def largest(limit: int) -> int:
+        """The most segments that one bucket gets."""
+        monkeypatch.setattr(suffixes, "SEED_SEGMENTS", limit)
+        shared = suffixes._shared_seeds(blocks, 20, 50)
+        strings = suffixes._shared_strings(blocks, shared, 20, 4, 50)
+        sent = suffixes._shared_segments(blocks, shared.unionByName(strings), 20, 4, 50)
+        counts = sent.where("bucket >= 0").groupBy("bucket").agg({"sizes": "count", "ids": "collect_list"})
+        return max(sum(len(x) // 8 for x in r[2]) for r in counts.collect())
+
+    assert largest(40) < largest(40_000) / 2
+
+
 def test_no_documents(spark):
     assert suffixes.drop_repeated_passages(spark.createDataFrame([], SCHEMA)).collect() == []
