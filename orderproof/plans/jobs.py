@@ -28,7 +28,7 @@ from orderproof.operators import dedup as dedup_ops
 from orderproof.operators import gate as gate_ops
 from orderproof.operators import totals as totals_ops
 from orderproof.operators.changes import changed_rows
-from orderproof.plans import admission, arrivals, pipeline
+from orderproof.plans import admission, approvals, arrivals, pipeline, repair
 from orderproof.plans.pipeline import PipelineRun
 from orderproof.plans.run import QualityRun
 from orderproof.session import work_dir
@@ -244,6 +244,10 @@ def unmatched_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate_ops.unmatched_approvals(read_approvals(spark, data_dir), run.mart_orders)
 
 
+def approvals_overtaken_by_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved orders to decide again, as they changed after the approval."""
+    feeds = read_feeds(spark, data_dir, landing=True).by_table()
+    return approvals.overtaken_approvals(feeds, read_approvals(spark, data_dir))
 
 # --- data contract ----------------------------------------------------------
 
@@ -489,6 +493,12 @@ def delivery_admission_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.admission_run(spark, raw, work_dir(spark, "admission"))[0]
 
 
+def repaired_publication_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair labels and repeated rows, and compare the rules' failures before and after."""
+    feeds = read_feeds(spark, data_dir).by_table()
+    return repair.repaired_run(feeds, pipeline.single_tables(spark))
+
+
 def layered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every stored layer and report each stored table's row count."""
     return run_pipeline(spark, data_dir).layer_counts()
