@@ -217,6 +217,21 @@ class TableStore:
         rows = self.spark.read.parquet(*paths).withColumn("_day", F.col(day).cast("string"))
         return rows.join(F.broadcast(current), ["_day", "_version"], "left_semi").drop("_day", "_version")
 
+    def replace_parts(self, name: str, df: DataFrame, part: str) -> None:
+        """Store the rows of each value of column ``part`` in place of those in table ``name``.
+
+        Parts that ``df`` lacks stay as they are, and no part of them is read.
+        """
+        path = f"{self.root}/{name}/{self.attempt}-{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(part).parquet(path)
+        parts = [n for n in self.files.list_names(path) if n.startswith(f"{part}=")]
+        self.publish({f"{name}/{n}": f"{path}/{n}" for n in parts}, keep_others=True)
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The folder of each current part of table ``name``, by ``column=value``."""
+        start = f"{name}/"
+        return {n.removeprefix(start): path for n, path in self._current().items() if n.startswith(start)}
+
     def _current(self) -> dict[str, str]:
         records = self._records()
         return self._read_record(records[-1]) if records else {}
