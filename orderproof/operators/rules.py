@@ -19,11 +19,11 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderproof.functions import cents, not_true, parse_date
-from orderproof.operators.joins import no_hot_keys, salted_join
+from orderproof.operators.joins import distinct_keys, no_hot_keys, salted_join, with_marker
 from orderproof.operators.totals import CAPTURED
 
 CRITICAL = "Critical"
@@ -34,6 +34,9 @@ CANCELLED = "Cancelled"
 # Two totals agree when their double difference is at most this.
 PAYMENT_TOLERANCE = 0.05
 
+# Pairs of order rows that one task lists at a time.
+PAIRS_PER_RUN = 100_000
+
 
 class Layers(Protocol):
     """The frames the rules read; see :class:`orderproof.plans.run.QualityRun`."""
@@ -622,7 +625,105 @@ def display_order(summary: DataFrame) -> DataFrame:
     )
 
 
-def failing_rows(layers: Layers, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Every counted unit of every rule: ``(rule_name, severity, record_key)``."""
-    frames = [_labelled(r, r.failing(layers)) for r in rules]
-    return reduce(DataFrame.unionByName, frames)
+def _failed_checks(df: DataFrame, key: str, checks: dict[str, Column]) -> DataFrame:
+    """(rule_name, record_key) of every check that a row fails, from one pass over the rows."""
+    names = F.array(*[F.when(failed, F.lit(name)) for name, failed in checks.items()])
+    return df.select(
+        F.explode(F.array_compact(names)).alias("rule_name"),
+        F.col(key).cast("string").alias("record_key"),
+    )
+
+
+def _failing_order_ids(layers: Layers) -> DataFrame:
+    """Repeated order IDs, and those of raw rows paired with undated ones, once for each pair.
+
+    Long runs of pairs are dealt over tasks before they are written out.
+    """
+    per_id = layers.raw_orders.groupBy("order_id").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("order_date").isNotNull()).alias("with_text"),
+        F.count_if(parse_date("order_date").isNull()).alias("without_date"),
+    )
+    pairs = F.when(F.col("order_id").isNull(), F.col("with_text")).otherwise(
+        F.col("with_text") * F.col("without_date")
+    )
+    units = F.array(
+        F.struct(F.lit("duplicate_order_id").alias("rule_name"), (F.col("n") > 1).cast("long").alias("times")),
+        F.struct(F.lit("invalid_order_date").alias("rule_name"), pairs.alias("times")),
+    )
+    run = F.lit(PAIRS_PER_RUN).cast("long")
+    runs = (
+        per_id.select("order_id", F.inline(units))
+        .where("times > 0")
+        .withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("times") - 1, run)))
+        .repartition("order_id", "start")
+    )
+    repeats = F.sequence(F.lit(1).cast("long"), F.least(run, F.col("times") - F.col("start")))
+    return runs.select("rule_name", F.col("order_id").alias("record_key"), F.explode(repeats)).drop("col")
+
+
+def _failing_completed_orders(layers: Layers) -> DataFrame:
+    inactive = with_marker(_inactive_customer_keys(layers.customers_u), "_inactive")
+    paid = layers.payment_summary.where("order_id is not null")
+    orders = (
+        salted_join(
+            _completed(layers.orders_u), inactive, "customer_id", "order_id", hot=layers.hot_customers
+        )
+        .join(layers.order_totals.select("order_id", "order_total"), "order_id", "left")
+        .join(with_marker(paid.select("order_id", "captured_payment_amount"), "_paid"), "order_id", "left")
+    )
+    checks = {
+        "completed_order_without_payment": F.col("_paid").isNull(),
+        "payment_amount_mismatch": is_mismatch(),
+        "inactive_customer_on_completed_order": F.col("_inactive").isNotNull(),
+    }
+    return _failed_checks(orders, "order_id", checks)
+
+
+def _failing_items(layers: Layers) -> DataFrame:
+    known = distinct_keys(layers.products, ["product_id"], "_known")
+    items = salted_join(layers.items, known, "product_id", "order_item_id", hot=layers.hot_products)
+    checks = {
+        "missing_product_reference": F.col("_known").isNull(),
+        "invalid_quantity": bad_quantity(),
+        "invalid_discount": bad_discount(),
+    }
+    return _failed_checks(items, "order_item_id", checks)
+
+
+def _failing_payments(layers: Layers) -> DataFrame:
+    orders = layers.orders_u.where("order_id is not null").select("order_id", "order_status")
+    payments = salted_join(
+        layers.payments, with_marker(orders, "_known"), "order_id", "payment_id",
+        hot=no_hot_keys(layers.payments, "order_id"),
+    )
+    captured = F.col("payment_status") == F.lit(CAPTURED)
+    checks = {
+        "payment_without_order": F.col("_known").isNull(),
+        "negative_payment_amount": bad_payment_amount(),
+        "cancelled_order_with_captured_payment": captured & (F.col("order_status") == F.lit(CANCELLED)),
+    }
+    return _failed_checks(payments, "payment_id", checks)
+
+
+def failing_rows(layers: Layers) -> DataFrame:
+    """Every counted unit of every rule: ``(rule_name, severity, record_key)``.
+
+    Rules that judge the same rows share one pass over them.
+    """
+    shared = [_failing_order_ids, _failing_completed_orders, _failing_items, _failing_payments]
+    alone = (
+        "duplicate_customer_id",
+        "duplicate_order_item_id",
+        "missing_customer_reference",
+        "inactive_product_on_completed_order",
+    )
+    frames = [own(layers) for own in shared]
+    frames += [
+        RULES_BY_NAME[name].failing(layers).select(F.lit(name).alias("rule_name"), "record_key")
+        for name in alone
+    ]
+    severity = F.create_map(*[F.lit(x) for r in RULES for x in (r.name, r.severity)])
+    return reduce(DataFrame.unionByName, frames).select(
+        "rule_name", severity[F.col("rule_name")].alias("severity"), "record_key"
+    )

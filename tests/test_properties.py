@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comparing import assert_same_rows
@@ -76,3 +79,11 @@ def test_repartitioning_changes_nothing(spark, odd_dir):
     a, b = QualityRun(feeds), QualityRun(shuffled)
     assert_same_rows(a.mart_orders.collect(), b.mart_orders.collect())
     assert_same_rows(a.dq_summary.collect(), b.dq_summary.collect())
+
+
+def test_shared_passes_list_what_each_rule_lists(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(rules, "PAIRS_PER_RUN", 3)
+    run = jobs.quality_run(spark, odd_dir)
+    count = lambda df: {(r.rule_name, r.record_key): r["count"] for r in df.groupBy("rule_name", "record_key").count().collect()}
+    own = [r.failing(run).select(F.lit(r.name).alias("rule_name"), "record_key") for r in rules.RULES]
+    assert count(rules.failing_rows(run)) == count(reduce(DataFrame.unionByName, own))
