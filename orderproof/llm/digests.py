@@ -7,15 +7,23 @@ from pyspark.sql import functions as F
 
 from orderproof.llm.common import ascii_lower
 
+#: Buckets of an index at least, and digests that one bucket should hold at most (about 160 MB).
 BUCKETS = 64
+BUCKET_DIGESTS = 4_000_000
+
+
+def buckets_for(digests: int) -> int:
+    """The number of buckets for an index that is to grow to so many digests."""
+    return max(BUCKETS, -(-digests // BUCKET_DIGESTS))
 
 
 class DigestIndex:
     """A table of digests seen so far, bucketed and sorted by digest.
 
     ``location`` is a folder that all executors share. A later session opens
-    the same index by the same location and bucket count. ``doc_id`` names the
-    document that brought a digest first.
+    the same index by the same location and bucket count (see
+    :func:`buckets_for`). ``doc_id`` names the document that brought a digest
+    first.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, buckets: int = BUCKETS):
@@ -33,8 +41,9 @@ class DigestIndex:
         """Append the batch's digests that the index lacks.
 
         ``batch`` has digest and doc_id. Of equal digests in it, the largest
-        doc_id enters. The anti-join merges the batch, sorted once, with the
-        buckets, which are sorted already; so only the batch is shuffled.
+        doc_id enters. The anti-join merges the batch with the buckets, so only
+        the batch is shuffled. Each batch adds sorted files to the buckets, which
+        a task sorts together again when it reads a bucket of several.
         """
         unique = batch.groupBy("digest").agg(F.max("doc_id").alias("doc_id"))
         new = unique.join(self.entries().hint("merge"), "digest", "left_anti")

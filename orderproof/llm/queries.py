@@ -98,9 +98,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     so that the newest copy is the first that the digest index sees.
     """
     rows = stored(digests.text_digests(table(spark, folder, "documents")), "digests")
-    middle = rows.agg(F.avg("doc_id")).first()[0] or 0
+    middle, size = rows.agg(F.avg("doc_id"), F.count("*")).first()
+    middle = middle or 0
     location = work_dir(spark, "digest-index")
-    index = digests.DigestIndex(spark, location.rpartition("/")[2].replace("-", "_"), location)
+    name = location.rpartition("/")[2].replace("-", "_")
+    index = digests.DigestIndex(spark, name, location, digests.buckets_for(size))
     index.add(rows.where(F.col("doc_id") > middle))
     index.add(rows.where(F.coalesce(F.col("doc_id") <= middle, F.lit(True))))
     sizes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderproof.llm import (
+    digests,
     graph,
     language,
     lines,
@@ -416,3 +417,8 @@ def test_empty_tables(spark, tmp_path):
         queries.identify_languages,
     ):
         assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_digest_index_of_a_large_corpus_has_more_buckets():
+    assert digests.buckets_for(0) == digests.buckets_for(1_000_000) == digests.BUCKETS
+    assert digests.buckets_for(10**11) * digests.BUCKET_DIGESTS >= 10**11
