@@ -99,17 +99,22 @@ def similar_names(names: DataFrame) -> DataFrame:
     Leaving out the i-th character of two names gives the same rest if they
     differ there only; so all names with one rest and i are alike, and each is
     linked to the first of them. A name that equals another's rest lacks one of
-    its characters. No pairs are compared, however many names are alike.
+    its characters. No pairs are compared, however many names are alike. A name
+    has as many rests as characters, so the rests are sorted in one shuffle and
+    never gathered in memory.
     """
     rest = lambda at: F.concat(F.substring("name", F.lit(1), at - 1), F.substring("name", at + 1, F.length("name")))
+    # Position 0 leaves nothing out.
     cut = names.select(
-        "name", F.posexplode(F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.md5(rest(i))))
-    ).withColumnRenamed("col", "rest")
-    first = cut.groupBy("pos", "rest").agg(F.min("name").alias("b"), F.count("*").alias("n")).where("n > 1")
-    replaced = cut.join(first, ["pos", "rest"]).where("name != b")
-    whole = names.select(F.md5("name").alias("rest"), F.col("name").alias("b"))
-    shorter = cut.join(whole, "rest")
-    return replaced.select(F.col("name").alias("a"), "b").union(shorter.select("name", "b")).distinct()
+        "name",
+        F.posexplode(
+            F.transform(F.sequence(F.lit(0), F.length("name")), lambda i: F.unhex(F.md5(F.when(i == 0, F.col("name")).otherwise(rest(i)))))
+        ).alias("pos", "rest"),
+    )
+    first = F.min("name").over(Window.partitionBy("rest", "pos"))
+    whole = F.max(F.when(F.col("pos") == 0, F.col("name"))).over(Window.partitionBy("rest"))
+    alike = cut.select("name", F.array(first, whole).alias("others"))
+    return alike.select(F.col("name").alias("a"), F.explode("others").alias("b")).where("a != b").distinct()
 
 
 def connected(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -117,17 +122,19 @@ def connected(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataF
 
     Each turn a node takes the smallest label of its neighbours, then the label
     of its label, so labels travel twice as far each time. ``keep`` stores a
-    frame and reads it back, which keeps the plans of all turns short.
+    frame and reads it back, which keeps the plans of all turns short. Nodes are
+    joined by sorting: stored names are far smaller than in memory, so their
+    files don't tell whether they fit there.
     """
     both = keep(links.union(links.select("b", "a")).toDF("a", "b"))
     labels = keep(both.groupBy("a").agg(F.least(F.min("b"), "a").alias("label")).toDF("node", "label"))
     while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
-        closer = labels.join(near, F.col("node") == F.col("a")).select(
+        near = both.join(labels.hint("merge"), F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
+        closer = labels.join(near.hint("merge"), F.col("node") == F.col("a")).select(
             "node", F.least("label", "near").alias("closer"), "label"
         )
         far = closer.select(F.col("node").alias("closer"), F.col("closer").alias("far"))
-        moved = keep(closer.join(far, "closer").select("node", F.col("far").alias("now"), "label"))
+        moved = keep(closer.join(far.hint("merge"), "closer").select("node", F.col("far").alias("now"), "label"))
         labels = moved.select("node", F.col("now").alias("label"))
         if moved.where("now != label").isEmpty():
             return labels
@@ -151,7 +158,7 @@ def identity_groups(customers_u: DataFrame, keep: Callable[[DataFrame], DataFram
     ).where("name is not null")
     names = keep(named.groupBy("name").agg(F.min("customer_id").alias("first"), F.count("*").alias("n")))
     groups = names.join(
-        connected(similar_names(names.select("name")), keep), F.col("name") == F.col("node"), "left"
+        connected(similar_names(names.select("name")), keep).hint("merge"), F.col("name") == F.col("node"), "left"
     ).select("name", F.coalesce("label", "name").alias("label"), "first", "n")
     sizes = groups.groupBy("label").agg(F.min("first").alias("group_id"), F.sum("n").alias("members"))
     of_name = groups.join(sizes.where("members > 1"), "label").select("name", "group_id", "members")

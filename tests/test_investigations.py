@@ -105,6 +105,15 @@ def test_identity_groups(spark, tmp_path):
     assert customers.identity_groups(table.limit(0), keep).count() == 0
 
 
+def test_rests_of_names_are_never_gathered(spark, tmp_path):
+    # Made-up names; their file is small, but each has as many rests as characters.
+    path = str(tmp_path / "names")
+    spark.createDataFrame([("ab" * 40,), ("ab" * 39 + "a",), ("b",)], "name string").write.parquet(path)
+    links = customers.similar_names(spark.read.parquet(path))
+    assert [tuple(row) for row in links.collect()] == [("ab" * 40, "ab" * 39 + "a")]
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_failure_hotspots(spark):
     rng = random.Random(6)
     flags = [[rng.random() < 0.3 for _ in FLAG_NAMES] for _ in range(40)]
