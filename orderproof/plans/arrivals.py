@@ -95,8 +95,11 @@ def rows_by_part(feeds: dict[str, DataFrame]) -> DataFrame:
 def keys_by_part(feeds: dict[str, DataFrame]) -> DataFrame:
     """Rows of each key in each role and part, and the part in which its own feed first had it.
 
-    For orders also the rows with date text and those without a date.
+    For orders also the rows with date text and those without a date. Owners and
+    roles are numbers until the keys are sorted; ``total`` has a key's rows so far,
+    by part, and ``all_rows`` and ``all_dated`` those of all parts.
     """
+    owners = list(dict.fromkeys(owner for _, _, owner, _ in KEYS))
     frames = []
     for feed in FEED_COLUMNS:
         dated, undated = F.lit(0), F.lit(0)
@@ -105,13 +108,9 @@ def keys_by_part(feeds: dict[str, DataFrame]) -> DataFrame:
             undated = parse_date("order_date").isNull().cast("int")
         roles = [
             F.struct(
-                F.lit(owner).alias("owner"),
-                F.lit(role).alias("role"),
-                F.lit(feed).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col(column).alias("key"),
+                F.lit(owners.index(owner)).alias("owner"), F.lit(at).alias("kind"), F.col(column).alias("key")
             )
-            for table, column, owner, role in KEYS
+            for at, (table, column, owner, _) in enumerate(KEYS)
             if table == feed
         ]
         frames.append(
@@ -122,34 +121,65 @@ def keys_by_part(feeds: dict[str, DataFrame]) -> DataFrame:
         )
     counts = (
         reduce(DataFrame.unionByName, frames)
-        .groupBy("owner", "key", "role", "table_name", "column_name", "part")
+        .groupBy("owner", "key", "kind", "part")
         .agg(F.count("*").alias("n"), F.sum("dated").alias("dated"), F.sum("undated").alias("undated"))
     )
-    own = F.when(F.col("role") == OWN, F.col("part"))
-    is_known = F.max(F.col("role") == OWN)
-    return counts.withColumn("known", is_known.over(Window.partitionBy("owner", "key"))).withColumn(
-        "known_from", F.min(own).over(Window.partitionBy("owner", "key")))
+    own = F.col("kind").isin([at for at, (*_, role) in enumerate(KEYS) if role == OWN])
+    of_key, of_role = Window.partitionBy("owner", "key"), Window.partitionBy("owner", "key", "kind")
+    so_far = of_role.orderBy("part")
+    labels = F.array(
+        *[
+            F.struct(F.lit(role).alias("role"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"))
+            for table, column, _, role in KEYS
+        ]
+    )
+    return (
+        counts.select(
+            "*",
+            F.max(own).over(of_key).alias("known"),
+            F.min(F.when(own, F.col("part"))).over(of_key).alias("known_from"),
+            F.sum("n").over(of_role).alias("all_rows"),
+            F.sum("dated").over(of_role).alias("all_dated"),
+            F.min("part").over(of_role).alias("first_part"),
+            F.sum("n").over(so_far).alias("total"),
+            F.sum("dated").over(so_far).alias("dated_so_far"),
+            F.sum("undated").over(so_far).alias("undated_so_far"),
+        )
+        .select("*", labels[F.col("kind")].alias("label"))
+        .select("*", "label.*")
+        .drop("label")
+    )
 
 
-def _so_far(column: str) -> Column:
-    window = Window.partitionBy("owner", "key", "role", "table_name", "column_name").orderBy("part")
-    return F.sum(column).over(window)
+def _failures(keys: DataFrame, *units: Column) -> DataFrame:
+    """The rows of ``units`` (structs, or NULL for none), from one pass over the keys."""
+    return keys.select(F.inline(F.array_compact(F.array(*units))))
 
 
-def _second_rows(keys: DataFrame) -> DataFrame:
-    """One failure for each repeated key, on the day of its second row."""
-    total = keys.where(F.col("role") == OWN).withColumn("total", _so_far("n"))
-    return total.where((F.col("total") > 1) & (F.col("total") - F.col("n") < 2)).select(
-        F.lit("unique_key").alias("clause"), "table_name", "column_name", "part",
-        F.lit(1).cast("long").alias("failed"),
+def _unit(clause: Column, part: str = "part", failed: Column | str = "n", column: Column | None = None) -> Column:
+    return F.struct(
+        clause.alias("clause"),
+        "table_name",
+        (F.col("column_name") if column is None else column).alias("column_name"),
+        F.col(part).alias("part"),
+        (F.col(failed) if isinstance(failed, str) else failed).cast("long").alias("failed"),
     )
 
 
-def _dates(keys: DataFrame, failed: Column) -> DataFrame:
-    return keys.where((F.col("owner") == "order") & (F.col("role") == OWN)).select(
-        F.lit("valid_date").alias("clause"), "table_name", F.lit("order_date").alias("column_name"),
-        "part", failed.alias("failed"),
-    )
+def _repeated(here: Column) -> Column:
+    """One failure for each repeated key, in the part that ``here`` picks."""
+    return F.when((F.col("role") == OWN) & here, _unit(F.lit("unique_key"), failed=F.lit(1)))
+
+
+def _second_row() -> Column:
+    return _repeated((F.col("total") > 1) & (F.col("total") - F.col("n") < 2))
+
+
+def _dates(failed: Column) -> Column:
+    """Pairs of order rows of which one has a date text and one no date."""
+    is_order = (F.col("role") == OWN) & (F.col("table_name") == "raw_orders")
+    pairs = F.when(F.col("key").isNull(), F.col("dated")).otherwise(failed)
+    return F.when(is_order, _unit(F.lit("valid_date"), failed=pairs, column=F.lit("order_date")))
 
 
 def by_day(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -162,14 +192,10 @@ def is_missing() -> Column:
     return F.col("key").isNull() | ~F.col("known")
 
 
-def _final_units(keys: DataFrame) -> list[DataFrame]:
+def _final_units() -> list[Column]:
     """Failing order dates and references of the whole tables, by the part of the failing row."""
-    all_dated = F.sum("dated").over(Window.partitionBy("owner", "key", "role"))
-    pairs = F.when(F.col("key").isNull(), F.col("dated")).otherwise(all_dated * F.col("undated"))
-    references = keys.where((F.col("role") != OWN) & is_missing()).select(
-        F.col("role").alias("clause"), "table_name", "column_name", "part", F.col("n").alias("failed")
-    )
-    return [_dates(keys, pairs), references]
+    references = F.when((F.col("role") != OWN) & is_missing(), _unit(F.col("role")))
+    return [_dates(F.col("all_dated") * F.col("undated")), references]
 
 
 def contract_by_source(
@@ -190,14 +216,8 @@ def contract_by_source(
         hot = no_hot_keys(feeds[name], "order_id")
         parted[name] = salted_join(feeds[name], sources, "order_id", own, hot=hot)
     keys = keys_by_part(parted)
-    repeated = (
-        keys.where(F.col("role") == OWN)
-        .groupBy("owner", "key", "table_name", "column_name")
-        .agg(F.sum("n").alias("n"), F.min("part").alias("part"))
-        .where("n > 1")
-        .select(F.lit("unique_key").alias("clause"), *LABEL[1:], "part", F.lit(1).cast("long").alias("failed"))
-    )
-    found = reduce(DataFrame.unionByName, [rows_by_part(parted), repeated, *_final_units(keys)])
+    repeated = _repeated((F.col("all_rows") > 1) & F.col("part").eqNullSafe(F.col("first_part")))
+    found = rows_by_part(parted).unionByName(_failures(keys, repeated, *_final_units()))
     for table, column in sorted(absent):
         here = (F.col("clause") == "required_field") & (F.col("table_name") == table)
         label = [F.lit(v).alias(n) for n, v in zip(LABEL, ("required_field", table, column), strict=True)]
@@ -229,23 +249,18 @@ def contract_history(
     """
     feeds = by_day(feeds)
     keys = keys_by_part(feeds)
-    pairs_so_far = _so_far("dated") * _so_far("undated")
-    pairs_before = (_so_far("dated") - F.col("dated")) * (_so_far("undated") - F.col("undated"))
-    pairs = F.when(F.col("key").isNull(), F.col("dated")).otherwise(pairs_so_far - pairs_before)
-    changes = F.when(is_missing(), F.array(F.struct("part", F.col("n").alias("failed")))).when(
-        F.col("part") < F.col("known_from"),
-        F.array(
-            F.struct("part", F.col("n").alias("failed")),
-            F.struct(F.col("known_from").alias("part"), (-F.col("n")).alias("failed")),
-        ),
-    )
-    references = keys.where(F.col("role") != OWN).select(
-        F.col("role").alias("clause"), "table_name", "column_name", F.inline(changes)
-    )
+    before = (F.col("dated_so_far") - F.col("dated")) * (F.col("undated_so_far") - F.col("undated"))
+    early = F.col("part") < F.col("known_from")
+    refers = F.col("role") != OWN
+    units = [
+        _second_row(),
+        _dates(F.col("dated_so_far") * F.col("undated_so_far") - before),
+        F.when(refers & (is_missing() | early), _unit(F.col("role"))),
+        F.when(refers & ~is_missing() & early, _unit(F.col("role"), "known_from", -F.col("n"))),
+    ]
     rows = rows_by_part(feeds)
-    parts = [rows, _second_rows(keys), _dates(keys, pairs), references]
     per_day = (
-        reduce(DataFrame.unionByName, parts)
+        rows.unionByName(_failures(keys, *units))
         .groupBy(*LABEL, F.col("part").alias("day"))
         .agg(F.sum("failed").alias("failed"))
     )
@@ -359,16 +374,20 @@ def rule_trend(feeds: dict[str, DataFrame]) -> DataFrame:
         RULE_OF.items(),
         F.when(F.lit(False), F.lit("")),
     )
-    coded = reduce(DataFrame.unionByName, [rows, _second_rows(keys), *_final_units(keys)])
-    units = coded.select(name.alias("rule_name"), F.col("part").alias("day"), "failed").where("rule_name is not null")
-    suite = F.array(
-        *[F.struct(F.lit(r.name).alias("rule_name"), F.lit(r.severity).alias("severity")) for r in rules.RULES]
-    )
-    days = rows.select(F.col("part").alias("day")).distinct().select("day", F.inline(suite))
-    found = units.unionByName(_order_rules_by_day(feeds)).groupBy("rule_name", "day").agg(
-        F.sum("failed").alias("failed")
-    )
-    return days.join(found, ["rule_name", "day"], "left").select(
-        F.col("day").alias("arrival_day"), "rule_name", "severity",
-        F.coalesce("failed", F.lit(0)).cast("long").alias("failed_records"),
+    coded = rows.unionByName(_failures(keys, _second_row(), *_final_units()))
+    units = coded.select(name.alias("rule_name"), F.col("part").alias("day"), "failed")
+    # Every day of any feed is among those of the single-row checks, which list their zeros too.
+    days = (
+        units.unionByName(_order_rules_by_day(feeds))
+        .groupBy("day")
+        .agg(*[F.sum(F.when(F.col("rule_name") == r.name, F.col("failed"))).alias(r.name) for r in rules.RULES])
     )
+    # Rows without a time of arrival belong to no day.
+    failed = lambda rule: F.coalesce(F.when(F.col("day").isNotNull(), F.col(rule)), F.lit(0)).cast("long")
+    suite = [
+        F.struct(
+            F.lit(r.name).alias("rule_name"), F.lit(r.severity).alias("severity"), failed(r.name).alias("failed_records")
+        )
+        for r in rules.RULES
+    ]
+    return days.select(F.col("day").alias("arrival_day"), F.inline(F.array(*suite)))
