@@ -114,13 +114,11 @@ def mart_order_items(
     customers = _customer_attributes(customers_u).drop("_customer_known")
     orders = salted_join(orders, customers, "customer_id", "order_id", hot=hot_customers)
     unit_cost_total = F.col("quantity") * F.col("unit_cost")
-    with_product = salted_join(
-        items_u, catalog, "product_id", "order_item_id", hot=hot_products
-    )
-    joined = salted_join(
-        with_product, orders, "order_id", spread_by="order_item_id",
-        hot=no_hot_keys(with_product, "order_id"),
+    # Orders come first: names and categories of products needn't move with the items.
+    with_order = salted_join(
+        items_u, orders, "order_id", spread_by="order_item_id", hot=no_hot_keys(items_u, "order_id")
     )
+    joined = salted_join(with_order, catalog, "product_id", "order_item_id", hot=hot_products)
     return joined.select(
         *MART_ORDER_ITEMS_COLUMNS[:16],
         cents(unit_cost_total).alias("item_cost"),

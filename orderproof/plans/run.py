@@ -165,7 +165,7 @@ class QualityRun:
 
     @cached_property
     def orders_by_quality_status(self) -> DataFrame:
-        return metrics.orders_by_quality_status(self.mart_orders)
+        return self._get("orders_by_quality_status", lambda: metrics.orders_by_quality_status(self.mart_orders))
 
     @cached_property
     def failed_rules(self) -> DataFrame:
@@ -173,15 +173,15 @@ class QualityRun:
 
     @cached_property
     def source_system_quality(self) -> DataFrame:
-        return metrics.source_system_quality(self.mart_orders)
+        return self._get("source_system_quality", lambda: metrics.source_system_quality(self.mart_orders))
 
     @cached_property
     def revenue_ready_orders(self) -> DataFrame:
-        return metrics.revenue_ready_orders(self.mart_orders)
+        return self._get("revenue_ready_orders", lambda: metrics.revenue_ready_orders(self.mart_orders))
 
     @cached_property
     def category_metrics(self) -> DataFrame:
-        return metrics.category_metrics(self.mart_order_items)
+        return self._get("category_metrics", lambda: metrics.category_metrics(self.mart_order_items))
 
     @cached_property
     def review_records_flags(self) -> DataFrame:

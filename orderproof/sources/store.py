@@ -133,7 +133,7 @@ class TableStore:
     def write(self, name: str, df: DataFrame, run_id: str) -> str:
         """Write ``df`` as a new, not yet visible version of table ``name``."""
         path = f"{self.root}/{name}/{run_id}-{self.attempt}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return path
 
     def commit(self, run_id: str, layer: str, versions: dict[str, str]) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from comparing import assert_same_rows
 from orderproof.plans import pipeline
+from orderproof.plans.run import QualityRun
 from orderproof.sources.extracts import load_csv_feed, read_csv, write_csv
 from orderproof.sources.feeds import MissingFieldError
 from orderproof.sources.store import TableStore
@@ -123,6 +124,15 @@ def test_publication_areas_split_every_row_once(spark, small_dir, tmp_path):
     ).count()
 
 
+def test_figures_of_a_run_are_computed_once(spark, small_dir, tmp_path):
+    done = pipeline.publication_run(spark, _raw(spark, small_dir), str(tmp_path / "store"))
+    anew = QualityRun(done.run.feeds, layers=done.tables)
+    for name in ("orders_by_quality_status", "source_system_quality", "revenue_ready_orders", "category_metrics"):
+        figure = getattr(done.run, name)
+        assert "Exchange" not in figure._jdf.queryExecution().executedPlan().toString()
+        assert figure.collect() == getattr(anew, name).collect()
+
+
 def test_extract_numbers_are_plain_decimals(spark, tmp_path):
     values = [26767245.1, 0.9235, -0.13, float("nan"), None, 1e22, 100.0]
     df = spark.createDataFrame(list(enumerate(values)), "k int, v double")
