@@ -164,7 +164,7 @@ def test_outputs_replace_the_earlier_ones(spark, folder, tmp_path):
         assert (tables.current("unparseable_values").count() > 0) == (source == folder)
 
 
-@pytest.mark.parametrize("job", ["rule_trend_by_arrival_day"])
+@pytest.mark.parametrize("job", ["rule_trend_by_arrival_day", "contract_summary_by_source"])
 def test_keys_are_counted_and_sorted_once(spark, small_dir, job):
     plan = getattr(jobs, job)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(owner") == 2
