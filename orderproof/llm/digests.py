@@ -43,11 +43,13 @@ class DigestIndex:
         ``batch`` has digest and doc_id. Of equal digests in it, the largest
         doc_id enters. The anti-join merges the batch with the buckets, so only
         the batch is shuffled. Each batch adds sorted files to the buckets, which
-        a task sorts together again when it reads a bucket of several.
+        a task sorts together again when it reads a bucket of several. Rows are
+        dealt by bucket, so a bucket gets one file however many tasks write.
         """
         unique = batch.groupBy("digest").agg(F.max("doc_id").alias("doc_id"))
         new = unique.join(self.entries().hint("merge"), "digest", "left_anti")
-        new.repartition(self.buckets, "digest").write.insertInto(self.name)
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        new.repartition(self.buckets, bucket).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
 

@@ -422,3 +422,15 @@ def test_empty_tables(spark, tmp_path):
 def test_digest_index_of_a_large_corpus_has_more_buckets():
     assert digests.buckets_for(0) == digests.buckets_for(1_000_000) == digests.BUCKETS
     assert digests.buckets_for(10**11) * digests.BUCKET_DIGESTS >= 10**11
+
+
+def test_digest_index_keeps_one_file_per_bucket_however_many_tasks_write(spark, tmp_path, monkeypatch):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"))
+    own = type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda df, n, *by: own(df, 3 * n + 1, *by))
+    index = digests.DigestIndex(spark, "one_file_index", str(tmp_path / "index"), 8)
+    index.add(rows)
+    index.add(rows)  # brings nothing new
+    assert index.entries().count() == 3000
+    assert len(list((tmp_path / "index").glob("*.parquet"))) == 8
+    spark.sql("DROP TABLE one_file_index")
