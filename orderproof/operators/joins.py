@@ -89,4 +89,5 @@ def no_hot_keys(fact: DataFrame, key: str) -> DataFrame:
     dozen items), this skips the counting pass.
     """
     key_type = fact.schema[key].dataType.simpleString()
-    return fact.sparkSession.createDataFrame([], f"{key} {key_type}, _salts bigint")
+    none = fact.sparkSession.range(1).where(F.lit(False))
+    return none.select(F.lit(None).cast(key_type).alias(key), F.col("id").alias("_salts"))

@@ -1,6 +1,6 @@
 """Analytical marts: item grain and order grain.
 
-The order mart joins per-order frames that are all hash-partitioned on
+The view behind the order mart joins per-order frames that are all hash-partitioned on
 ``order_id`` by their own aggregation or window, so those joins reuse one
 partitioning; only the customer lookup shuffles on ``customer_id``, and it
 runs last, on one row per order. The marts recompute their own issue flags
@@ -79,7 +79,7 @@ MART_ORDERS_COLUMNS = (
 def _customer_attributes(customers_u: DataFrame) -> DataFrame:
     return with_marker(
         customers_u.where(F.col("customer_id").isNotNull()).select(
-            "customer_id", "customer_segment", "region"
+            "customer_id", "customer_segment", "region", F.col("is_active").alias("customer_active")
         ),
         "_customer_known",
     )
@@ -111,7 +111,7 @@ def mart_order_items(
     )
     # Attach customer attributes at order grain (one row per order), then
     # bring them to the items: the customer shuffle moves orders, not items.
-    customers = _customer_attributes(customers_u).drop("_customer_known")
+    customers = _customer_attributes(customers_u).drop("_customer_known", "customer_active")
     orders = salted_join(orders, customers, "customer_id", "order_id", hot=hot_customers)
     unit_cost_total = F.col("quantity") * F.col("unit_cost")
     # Orders come first: names and categories of products needn't move with the items.
@@ -134,25 +134,37 @@ def quality_status(flags=FLAG_NAMES):
     return F.when(any_flag, F.lit(REVIEW)).otherwise(F.lit(READY))
 
 
-def mart_orders(
+def order_view(
     orders_u: DataFrame,
     customers_u: DataFrame,
     item_rollup: DataFrame,
-    payment_summary: DataFrame,
+    payment_rollup: DataFrame,
     hot_customers: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per deduplicated order with totals, six flags and a status.
+    """Orders beside their payments, items and customer, for the order mart and the rules.
 
-    ``item_rollup`` is per-order totals plus item flags
-    (:func:`orderproof.operators.totals.order_item_rollup`). A NULL order_id
-    survivor matches nothing and keeps NULL totals.
+    One row per deduplicated order, marked ``_order``, and one per payment group
+    without an order. ``item_rollup`` and ``payment_rollup`` have one row per
+    order ID (:func:`orderproof.operators.totals.order_item_rollup`,
+    :func:`orderproof.operators.rules.payment_rollup`). A NULL order_id matches
+    nothing and keeps NULL totals.
     """
-    payments = with_marker(payment_summary.where(F.col("order_id").isNotNull()), "_paid")
+    orders = with_marker(orders_u, "_order")
     items = item_rollup.where(F.col("order_id").isNotNull())
-    by_order = orders_u.join(items, "order_id", "left").join(payments, "order_id", "left")
-    joined = salted_join(
+    by_order = orders.join(with_marker(payment_rollup, "_paid"), "order_id", "full").join(
+        items, "order_id", "left"
+    )
+    return salted_join(
         by_order, _customer_attributes(customers_u), "customer_id", "order_id", hot=hot_customers
     )
+
+
+def mart_orders(view: DataFrame) -> DataFrame:
+    """One row per deduplicated order with totals, six flags and a status.
+
+    ``view`` is :func:`order_view`.
+    """
+    joined = view.where(F.col("_order").isNotNull())
     flagged = joined.select(
         "order_id",
         "order_date",

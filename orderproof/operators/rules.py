@@ -52,6 +52,7 @@ class Layers(Protocol):
     items_u: DataFrame
     order_totals: DataFrame
     payment_summary: DataFrame
+    order_view: DataFrame
     hot_customers: DataFrame
     hot_products: DataFrame
 
@@ -519,50 +520,13 @@ ORDER_VIEW_RULES = [
 ]
 
 
-def _item_rollup_for_rules(layers: Layers) -> DataFrame:
-    """Per order: item total and the (item, inactive catalog row) pairs.
-
-    Inactive catalog rows are counted per product first, so a product
-    listed twice as inactive counts twice per item, and the per-product
-    counts are looked up by a salted join.
-    """
-    inactive = (
-        layers.products.where(F.col("is_active") == F.lit(False))
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_inactive_rows"))
-    )
-    items = layers.items_u.select("order_item_id", "order_id", "product_id", "net_item_amount")
-    matched = salted_join(
-        items, inactive, "product_id", "order_item_id", hot=layers.hot_products
-    )
-    return matched.groupBy("order_id").agg(
-        cents(F.sum("net_item_amount")).alias("order_total"),
-        F.sum(F.coalesce(F.col("_inactive_rows"), F.lit(0))).alias("inactive_product_rows"),
-    )
-
-
 def _order_view_counts(layers: Layers) -> DataFrame:
     """Seven order, payment and item rules from one view of the orders.
 
-    Surviving orders (with their customer's active flag) are full-outer
-    joined to per-order payment totals and left-joined to per-order item
-    totals, all on ``order_id``: every payment group and every order appears
-    exactly once, so payments without an order and orders without payments
-    are counted from the same rows.
+    The view has every order and every payment group exactly once, so payments
+    without an order and orders without payments are counted from the same rows.
     """
-    inactive = layers.customers_u.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", (F.col("is_active") == F.lit(False)).alias("_inactive")
-    )
-    orders = salted_join(
-        layers.orders_u.select("order_id", "customer_id", "order_status"),
-        inactive,
-        "customer_id",
-        "order_id",
-        hot=layers.hot_customers,
-    ).withColumn("_order", F.lit(True))
-    paid = payment_rollup(layers.payments).withColumn("_paid", F.lit(True))
-    totals = _item_rollup_for_rules(layers).where(F.col("order_id").isNotNull())
-    view = orders.join(paid, "order_id", "full").join(totals, "order_id", "left")
+    view = layers.order_view
     has_order = F.col("_order").isNotNull()
     completed = has_order & (F.col("order_status") == F.lit(COMPLETED))
     cancelled = has_order & (F.col("order_status") == F.lit(CANCELLED))
@@ -574,7 +538,7 @@ def _order_view_counts(layers: Layers) -> DataFrame:
         F.sum(F.when(cancelled, F.col("captured_rows"))).alias(
             "cancelled_order_with_captured_payment"
         ),
-        F.count_if(completed & F.coalesce(F.col("_inactive"), F.lit(False))).alias(
+        F.count_if(completed & (F.col("customer_active") == F.lit(False))).alias(
             "inactive_customer_on_completed_order"
         ),
         F.sum(F.when(completed, F.col("inactive_product_rows"))).alias(

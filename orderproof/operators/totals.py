@@ -82,17 +82,25 @@ def order_item_rollup(
     products: DataFrame,
     hot_products: DataFrame | None = None,
 ) -> DataFrame:
-    """Totals and item flags per order in one aggregation pass.
+    """Totals, item flags and inactive products per order in one aggregation pass.
 
-    Combines :func:`order_totals` and :func:`item_quality` so the order mart
-    joins one per-order frame instead of two.
+    Combines :func:`order_totals` and :func:`item_quality`, and counts the
+    pairs of an item and an inactive catalog row: a product listed twice as
+    inactive counts twice per item. Catalog rows are counted per product first.
     """
+    catalog = (
+        products.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count_if(F.col("is_active") == F.lit(False)).alias("_inactive_rows"))
+    )
+    matched = salted_join(items_u, catalog, "product_id", "order_item_id", hot=hot_products)
     return (
-        items_with_product_match(items_u, products, hot_products)
+        matched.withColumn("_product_known", F.col("_inactive_rows").isNotNull())
         .groupBy("order_id")
         .agg(
             cents(F.sum("net_item_amount")).alias("order_total"),
             F.count(F.lit(1)).alias("item_count"),
             *_quality_flags(),
+            F.sum(F.coalesce(F.col("_inactive_rows"), F.lit(0))).alias("inactive_product_rows"),
         )
     )

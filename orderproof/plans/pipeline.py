@@ -168,8 +168,11 @@ def build_layers(
     if done("deduplicated"):
         return PipelineRun(run_id, store, tables, run)
 
+    # The rules and the order mart share one view of the orders.
+    view = store.write_layer(run_id, "order_view", {"order_view": run.order_view})
+    run = QualityRun(feeds, threshold, layers=tables | view)
     tables.update(store.write_layer(run_id, "quality", {"dq_summary": run.dq_summary}))
-    run = QualityRun(feeds, threshold, layers=tables)
+    run = QualityRun(feeds, threshold, layers=tables | view)
     if done("quality"):
         return PipelineRun(run_id, store, tables, run)
 

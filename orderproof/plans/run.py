@@ -10,6 +10,7 @@ lineage between layers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -111,6 +112,29 @@ class QualityRun:
     def order_item_rollup(self) -> DataFrame:
         return totals.order_item_rollup(self.items_u, self.products, self.hot_products)
 
+    @cached_property
+    def order_view(self) -> DataFrame:
+        """What the order mart and seven of the rules are read from."""
+        return self._get(
+            "order_view",
+            lambda: marts.order_view(
+                self.orders_u,
+                self.customers_u,
+                self.order_item_rollup,
+                rules.payment_rollup(self.payments),
+                self.hot_customers,
+            ),
+        )
+
+    def keeping(self, keep: Callable[[DataFrame], DataFrame]) -> QualityRun:
+        """This run with its order view and rule results stored by ``keep``.
+
+        For figures that read both several times.
+        """
+        viewed = self._stored | {"order_view": keep(self.order_view)}
+        ruled = keep(QualityRun(self.feeds, self.threshold, viewed).dq_summary)
+        return QualityRun(self.feeds, self.threshold, viewed | {"dq_summary": ruled})
+
     # --- rules ------------------------------------------------------------
 
     def rule(self, name: str) -> DataFrame:
@@ -142,16 +166,7 @@ class QualityRun:
 
     @cached_property
     def mart_orders(self) -> DataFrame:
-        return self._get(
-            "mart_orders",
-            lambda: marts.mart_orders(
-                self.orders_u,
-                self.customers_u,
-                self.order_item_rollup,
-                self.payment_summary,
-                self.hot_customers,
-            ),
-        )
+        return self._get("mart_orders", lambda: marts.mart_orders(self.order_view))
 
     # --- figures ----------------------------------------------------------
 
