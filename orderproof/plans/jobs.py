@@ -221,7 +221,7 @@ def publication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_run(spark, data_dir).run_kpis
+    return quality_run(spark, data_dir).keeping(partial(_keep, spark)).run_kpis
 
 
 # --- governed gate ----------------------------------------------------------
