@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from feeds_builder import make_feeds, one_order
 from pyspark.sql import functions as F
 
 from orderproof.operators.joins import no_hot_keys, salted_join
 from orderproof.plans.repair import repaired_run
 from orderproof.plans.run import QualityRun
-from orderproof.sources.feeds import FEED_COLUMNS, read_feeds
+from orderproof.sources.feeds import FEED_COLUMNS
 from orderproof.sources.store import TableStore
 from orderproof.streaming.jobs import LandedRows
 
 
-def test_headline_figures_read_the_kept_view(spark, odd_dir, tmp_path):
+def test_headline_figures_read_the_kept_view(spark, tmp_path):
     kept = []
 
     def keep(df):
@@ -20,14 +21,15 @@ def test_headline_figures_read_the_kept_view(spark, odd_dir, tmp_path):
         df.write.parquet(kept[-1])
         return spark.read.parquet(kept[-1])
 
-    plain = QualityRun(read_feeds(spark, odd_dir))
+    plain = QualityRun(make_feeds(spark, **one_order(orders=[{}, {"order_id": None}, {"order_id": "O2"}])))
     run = plain.keeping(keep)
-    assert all(str(tmp_path) in file for file in run.run_kpis.inputFiles())
+    files = run.run_kpis.inputFiles()
+    assert files and all(str(tmp_path) in file for file in files)
     assert run.run_kpis.collect() == plain.run_kpis.collect()
 
 
-def test_repaired_feeds_are_judged_once(spark, small_dir, tmp_path):
-    feeds = read_feeds(spark, small_dir).by_table()
+def test_repaired_feeds_are_judged_once(spark, tmp_path):
+    feeds = make_feeds(spark, **one_order()).by_table()
     compared = repaired_run(feeds, TableStore(spark, str(tmp_path)))
     assert not [file for file in compared.inputFiles() if "/repaired_raw_" in file]
 
