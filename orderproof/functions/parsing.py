@@ -52,13 +52,28 @@ def parse_double(c: Column | str) -> Column:
     return F.when(ok, text.try_cast("double"))
 
 
+def round_whole(c: Column | str) -> Column:
+    """Round a double to a whole number, half away from zero.
+
+    ``round`` goes through a decimal object for every value. ``rint`` differs from it
+    only for halves, which it takes to the even side. Adding the correction also
+    turns -0.0 into 0.0.
+    """
+    value = _col(c)
+    even = F.rint(value)
+    off = value - even
+    up = (off == F.lit(0.5)) & (value > F.lit(0.0))
+    down = (off == F.lit(-0.5)) & (value < F.lit(0.0))
+    return even + F.when(up, F.lit(1.0)).when(down, F.lit(-1.0)).otherwise(F.lit(0.0))
+
+
 def parse_whole_number(c: Column | str) -> Column:
     """Parse a count: the number rounded half away from zero, as an integer.
 
     '2.5' gives 3 and '1e1' gives 10; values outside the integer range, NaN
     and anything :func:`parse_double` rejects give NULL.
     """
-    return F.round(parse_double(c), 0).try_cast("int")
+    return round_whole(parse_double(c)).try_cast("int")
 
 
 def parse_flag(c: Column | str) -> Column:
@@ -78,7 +93,7 @@ def round_half_away(c: Column | str, places: int) -> Column:
     for cent amounts.
     """
     scale = float(10**places)
-    return F.round(_col(c) * F.lit(scale), 0) / F.lit(scale)
+    return round_whole(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
 def cents(c: Column | str) -> Column:

@@ -175,6 +175,16 @@ def records_requiring_review(mart_orders: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_first_keys(df: DataFrame, key: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Rows of a stored ``df`` that can be among its first ``rows`` by ``key``, NULL last.
+
+    The keys are found by reading that column alone, so a preview doesn't have to
+    put together and compare whole rows of the table.
+    """
+    first = df.select(F.col(key).alias("_key")).orderBy(F.col("_key").asc_nulls_last()).limit(rows)
+    return df.join(F.broadcast(first), df[key].eqNullSafe(first["_key"]), "left_semi")
+
+
 def mart_orders_preview(mart_orders: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first orders by order ID."""
     return mart_orders.orderBy(F.col("order_id").asc_nulls_last()).limit(rows)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderproof import __version__
+from orderproof.operators import metrics
 from orderproof.operators.gate import SCORE_THRESHOLD
 from orderproof.operators.marts import MART_ORDER_ITEMS_COLUMNS, MART_ORDERS_COLUMNS, READY
 from orderproof.operators.staging import STAGED_NAMES, STAGERS
@@ -168,8 +169,12 @@ def build_layers(
     if done("deduplicated"):
         return PipelineRun(run_id, store, tables, run)
 
+    # Keys to spread are counted once for all joins.
+    hot = {"hot_customers": run.hot_customers, "hot_products": run.hot_products}
+    view = store.write_layer(run_id, "hot_keys", hot)
     # The rules and the order mart share one view of the orders.
-    view = store.write_layer(run_id, "order_view", {"order_view": run.order_view})
+    run = QualityRun(feeds, threshold, layers=tables | view)
+    view |= store.write_layer(run_id, "order_view", {"order_view": run.order_view})
     run = QualityRun(feeds, threshold, layers=tables | view)
     tables.update(store.write_layer(run_id, "quality", {"dq_summary": run.dq_summary}))
     run = QualityRun(feeds, threshold, layers=tables | view)
@@ -181,7 +186,15 @@ def build_layers(
     run = QualityRun(feeds, threshold, layers=tables)
     # One file each, which keeps the order of the rows.
     figures = {name: getattr(run, name).coalesce(1) for name in SHARED_FIGURES}
-    run = QualityRun(feeds, threshold, layers=tables | store.write_layer(run_id, "figures", figures))
+    shared = store.write_layer(run_id, "figures", figures) | {
+        "mart_orders_preview": metrics.mart_orders_preview(
+            metrics.rows_of_first_keys(tables["mart_orders"], "order_id")
+        ),
+        "mart_order_items_preview": metrics.mart_order_items_preview(
+            metrics.rows_of_first_keys(tables["mart_order_items"], "order_item_id")
+        ),
+    }
+    run = QualityRun(feeds, threshold, layers=tables | shared)
     return PipelineRun(run_id, store, tables, run)
 
 

@@ -87,12 +87,12 @@ class QualityRun:
     @cached_property
     def hot_customers(self) -> DataFrame:
         """Customers with more order rows than a task should read (salted in joins)."""
-        return joins.hot_keys(self.feeds.orders, "customer_id")
+        return self._get("hot_customers", lambda: joins.hot_keys(self.feeds.orders, "customer_id"))
 
     @cached_property
     def hot_products(self) -> DataFrame:
         """Products in more item rows than a task should read (salted in joins)."""
-        return joins.hot_keys(self.feeds.items, "product_id")
+        return self._get("hot_products", lambda: joins.hot_keys(self.feeds.items, "product_id"))
 
     # --- totals -----------------------------------------------------------
 
@@ -208,11 +208,13 @@ class QualityRun:
 
     @cached_property
     def mart_orders_preview(self) -> DataFrame:
-        return metrics.mart_orders_preview(self.mart_orders)
+        return self._get("mart_orders_preview", lambda: metrics.mart_orders_preview(self.mart_orders))
 
     @cached_property
     def mart_order_items_preview(self) -> DataFrame:
-        return metrics.mart_order_items_preview(self.mart_order_items)
+        return self._get(
+            "mart_order_items_preview", lambda: metrics.mart_order_items_preview(self.mart_order_items)
+        )
 
     @cached_property
     def review_queue_head(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderproof.functions import (
     cents,
@@ -14,6 +15,7 @@ from orderproof.functions import (
     parse_whole_number,
     sum_cents,
 )
+from orderproof.functions.parsing import round_whole
 
 
 def _one(spark, expr, values, dtype="string"):
@@ -104,3 +106,13 @@ def test_cent_totals_of_odd_amounts(spark, amounts, expected):
     df = spark.createDataFrame([(a,) for a in amounts], "amount double")
     found = df.agg(sum_cents("amount")).first()[0]
     assert found == expected or (math.isnan(expected) and math.isnan(found))
+
+
+def test_whole_numbers_round_half_away_from_zero(spark):
+    values = [0.5, -0.5, 1.5, 2.5, -2.5, 0.49999999999999994, -0.2, 4503599627370497.5, 1e300, float("inf"), None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [tuple(r) for r in df.select(round_whole("v"), F.round("v", 0)).collect()]
+    assert [str(a) for a, _ in got] == [str(b) for _, b in got]
+    assert [a for a, _ in got][:7] == [1.0, -1.0, 2.0, 3.0, -3.0, 0.0, 0.0]
+    plan = df.select(cents("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "rint" in plan.lower() and "round(" not in plan

@@ -5,7 +5,9 @@ from __future__ import annotations
 from feeds_builder import make_feeds, one_order
 from pyspark.sql import functions as F
 
+from orderproof.operators import metrics
 from orderproof.operators.joins import no_hot_keys, salted_join
+from orderproof.plans import pipeline
 from orderproof.plans.repair import repaired_run
 from orderproof.plans.run import QualityRun
 from orderproof.sources.feeds import FEED_COLUMNS
@@ -51,3 +53,21 @@ def test_applied_rows_of_each_feed_lie_apart_and_replays_replace_them(spark, tmp
     assert [p.name for p in tmp_path.glob("applied_rows/batch=0/feed=*")] == ["feed=raw_orders"]
     assert store.feeds().orders.columns == list(FEED_COLUMNS["raw_orders"])
     assert store.feeds().orders.count() == 3 and store.feeds().items.count() == 0
+
+
+def test_keys_to_spread_are_counted_once_and_previews_read_few_whole_rows(spark, tmp_path):
+    raw = make_feeds(spark, **one_order()).by_table()
+    done = pipeline.publication_run(spark, raw, str(tmp_path / "store"))
+    assert set(done.store.committed(done.run_id, "hot_keys")) == {"hot_customers", "hot_products"}
+    plan = done.run.mart_order_items_preview._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+    for name, mart in (("mart_orders_preview", "mart_orders"), ("mart_order_items_preview", "mart_order_items")):
+        whole = getattr(metrics, name)(done.tables[mart]).collect()
+        assert getattr(done.run, name).collect() == whole and whole
+
+
+def test_first_keys_keep_null_keys_and_repeated_ones(spark):
+    rows = spark.createDataFrame([("b", 1), ("a", 2), ("a", 3), (None, 4), (None, 5), ("c", 6)], "k string, v int")
+    for n, kept in ((1, {2, 3}), (3, {1, 2, 3}), (5, {1, 2, 3, 4, 5, 6})):
+        assert {r.v for r in metrics.rows_of_first_keys(rows, "k", n).collect()} == kept
+    assert metrics.rows_of_first_keys(rows, "k", 50).count() == 6
