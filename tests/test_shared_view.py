@@ -30,6 +30,27 @@ def test_headline_figures_read_the_kept_view(spark, tmp_path):
     assert run.run_kpis.collect() == plain.run_kpis.collect()
 
 
+def test_the_item_mart_takes_customers_from_a_stored_order_view(spark, tmp_path):
+    plain = QualityRun(
+        make_feeds(
+            spark,
+            customers=[{}],
+            products=[{}],
+            orders=[{}, {"order_id": "O2", "customer_id": "C9"}, {"order_id": None}],
+            items=[{"order_item_id": f"I{n}", "order_id": o} for n, o in enumerate(("O1", "O2", "O3", None))],
+            payments=[{}, {"order_id": "O3"}, {"order_id": None}],
+        )
+    )
+    plain.order_view.write.parquet(str(tmp_path / "view"))
+    stored = {"order_view": spark.read.parquet(str(tmp_path / "view"))}
+    mart = QualityRun(plain.feeds, layers=stored).mart_order_items
+    assert mart.inputFiles()
+    rows = {r.order_item_id: r for r in mart.collect()}
+    assert rows == {r.order_item_id: r for r in plain.mart_order_items.collect()}
+    assert [rows[f"I{n}"].region for n in range(4)] == ["North", None, None, None]
+    assert [rows[f"I{n}"].order_status for n in range(4)] == ["Completed", "Completed", None, None]
+
+
 def test_repaired_feeds_are_judged_once(spark, tmp_path):
     feeds = make_feeds(spark, **one_order()).by_table()
     compared = repaired_run(feeds, TableStore(spark, str(tmp_path)))
