@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Year-month-day with a four-digit year and one- or two-digit month and day,
+# Year-month-day with a four-digit year from 0001 and one- or two-digit month and day,
 # optionally followed by a space or 'T' and a clock time (with optional
 # fraction and zone offset). Group 1 is the year-month-day part.
 DATE_TEXT = (
-    r"^(\d{4}-\d{1,2}-\d{1,2})"
+    r"^((?!0000)\d{4}-\d{1,2}-\d{1,2})"
     r"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
@@ -38,11 +38,12 @@ def parse_date(c: Column | str) -> Column:
 
     Surrounding spaces are ignored and '/' reads as '-'. One anchored regex
     extracts the year-month-day part (empty when the text does not match),
-    and ``try_to_date`` rejects impossible dates such as the 30th of
-    February, with ANSI mode on or off.
+    and the guarded cast rejects impossible dates such as the 30th of
+    February, with ANSI mode on or off. A cast reads this form several times
+    as fast as a date pattern.
     """
-    text = F.regexp_replace(F.trim(_col(c)), "/", "-")
-    return F.try_to_date(F.regexp_extract(text, DATE_TEXT, 1), "yyyy-M-d")
+    text = F.replace(F.trim(_col(c)), F.lit("/"), F.lit("-"))
+    return F.regexp_extract(text, DATE_TEXT, 1).try_cast("date")
 
 
 def parse_double(c: Column | str) -> Column:

@@ -23,6 +23,12 @@ def _one(spark, expr, values, dtype="string"):
     return [r[0] for r in df.select(expr("v")).collect()]
 
 
+def test_dates_start_in_year_one(spark):
+    rows = spark.createDataFrame([("0000-01-01",), ("0001-1-1",), ("9999/12/31",), ("2023-02-29",)], "t string")
+    found = [r[0] for r in rows.select(parse_date("t").cast("string")).collect()]
+    assert found == [None, "0001-01-01", "9999-12-31", None]
+
+
 def test_dates(spark):
     import datetime as dt
 
