@@ -20,7 +20,7 @@ import re
 import uuid
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -322,16 +322,25 @@ def write_report(pipeline: PipelineRun) -> str:
     if committed is not None:
         return committed["run_report"]
     root = f"{store.root}/report/{run_id}-{store.attempt}"
-    counts = []
-    for name, figure, *_ in REPORT_LISTS:
-        own = finite_or_null(getattr(pipeline.run, figure))
+
+    def write_list(name: str, own: DataFrame) -> int:
         own.write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{root}/{name}")
-        entries = store.spark.read.schema(own.schema).json(f"{root}/{name}").count()
-        counts.append((name, f"{root}/{name}", entries))
+        return store.spark.read.schema(own.schema).json(f"{root}/{name}").count()
+
+    entries = run_concurrently(
+        {
+            name: partial(write_list, name, finite_or_null(getattr(pipeline.run, figure)))
+            for name, figure, *_ in REPORT_LISTS
+        }
+    )
     lists = F.array(
         *[
-            F.struct(F.lit(n).alias("name"), F.lit(p).alias("path"), F.lit(c).alias("entries"))
-            for n, p, c in counts
+            F.struct(
+                F.lit(name).alias("name"),
+                F.lit(f"{root}/{name}").alias("path"),
+                F.lit(count).alias("entries"),
+            )
+            for name, count in entries.items()
         ]
     )
     path = f"{root}/document"
